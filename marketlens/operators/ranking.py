@@ -50,6 +50,16 @@ def _join_back(df: DataFrame, ranked: DataFrame, value: str, keys: list[str], ou
     return df.join(renamed, on, "left").drop(*[f"__key{i}" for i in range(len(cols))])
 
 
+def _join_keys(left: DataFrame, right: DataFrame, cols: list[str]) -> DataFrame:
+    """Inner join on ``cols`` where NULL matches NULL (group keys may be NULL)."""
+    renamed = right.select(
+        *[F.col(c).alias(f"__rk{i}") for i, c in enumerate(cols)],
+        *[c for c in right.columns if c not in cols],
+    )
+    on = [F.col(c).eqNullSafe(F.col(f"__rk{i}")) for i, c in enumerate(cols)]
+    return left.join(renamed, on, "inner").drop(*[f"__rk{i}" for i in range(len(cols))])
+
+
 def _order(col: str, descending: bool) -> Column:
     return F.col(col).desc_nulls_last() if descending else F.col(col).asc_nulls_last()
 
@@ -79,7 +89,7 @@ def global_dense_rank(
         offsets = F.broadcast(offsets)  # at most a few thousand buckets
     w_in = Window.partitionBy(*keys, "__bucket").orderBy(_order(value, descending))
     ranked = (
-        values.join(offsets, [*keys, "__bucket"], "inner")
+        _join_keys(values, offsets, [*keys, "__bucket"])
         .withColumn(out, (F.col("__offset") + F.row_number().over(w_in)).cast("bigint"))
         .select(*keys, value, out)
     )
@@ -130,7 +140,7 @@ def global_running_total(
     total = F.when(F.col("__offset").isNull(), running).otherwise(
         F.when(running.isNull(), F.col("__offset")).otherwise(F.col("__offset") + running)
     )
-    ranked = values.join(offsets, [*keys, "__bucket"], "inner").select(
+    ranked = _join_keys(values, offsets, [*keys, "__bucket"]).select(
         *keys, value, total.alias(out), F.col("__total").alias("__grand")
     )
     outs = [out]
