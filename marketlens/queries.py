@@ -13,7 +13,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import abc, cohorts, delivery, quality, reports, scorecard, validation
+from marketlens.plans import abc, cohorts, curation, delivery, quality, reports, sales, scorecard, validation
+from marketlens.session import output_root
 from marketlens.sources.tables import MarketTables
 
 # Example filters of the parameterised jobs.
@@ -191,3 +192,49 @@ def missing_days(spark: SparkSession, location: str) -> DataFrame:
 
 def order_gaps(spark: SparkSession, location: str) -> DataFrame:
     return quality.order_gaps(_t(spark, location))
+
+
+# Sales, payments and buyer behaviour.
+def monthly_revenue_by_category(spark: SparkSession, location: str) -> DataFrame:
+    return sales.monthly_revenue_by_category(_t(spark, location))
+
+
+def state_revenue_flows(spark: SparkSession, location: str) -> DataFrame:
+    return sales.state_revenue_flows(_t(spark, location))
+
+
+def customer_lifetime_revenue(spark: SparkSession, location: str) -> DataFrame:
+    return sales.customer_lifetime_revenue(_t(spark, location))
+
+
+def payment_type_mix(spark: SparkSession, location: str) -> DataFrame:
+    return sales.payment_type_mix(_t(spark, location))
+
+
+def payment_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    return sales.payment_reconciliation(_t(spark, location))
+
+
+def review_score_by_lateness(spark: SparkSession, location: str) -> DataFrame:
+    return sales.review_score_by_lateness(_t(spark, location))
+
+
+def repeat_purchase_gaps(spark: SparkSession, location: str) -> DataFrame:
+    return sales.repeat_purchase_gaps(_t(spark, location))
+
+
+# Curation. Outputs go under the session's output folder (see marketlens.session).
+def ingest_raw_tables(spark: SparkSession, location: str) -> DataFrame:
+    return curation.ingest_raw_tables(_t(spark, location), output_root(spark) + "/curated")
+
+
+def dedup_raw_tables(spark: SparkSession, location: str) -> DataFrame:
+    return curation.dedup_raw_tables(_t(spark, location), output_root(spark) + "/deduplicated")
+
+
+def quarantine_order_items(spark: SparkSession, location: str) -> DataFrame:
+    return curation.quarantine_order_items(_t(spark, location), output_root(spark) + "/curated")
+
+
+def order_status_upsert(spark: SparkSession, location: str) -> DataFrame:
+    return curation.order_status_upsert(_t(spark, location), output_root(spark) + "/curated")

@@ -25,6 +25,7 @@ LATEST = "_LATEST"
 class _Fs:
     def __init__(self, spark: SparkSession, path: str):
         self.jvm = spark._jvm
+        self.gateway = spark.sparkContext._gateway
         self.conf = spark._jsc.hadoopConfiguration()
         self.Path = self.jvm.org.apache.hadoop.fs.Path
         self.fs = self.Path(path).getFileSystem(self.conf)
@@ -45,10 +46,15 @@ class _Fs:
         """Rename ``src`` to ``dst``, atomically replacing an existing file ``dst``."""
         fc = self.jvm.org.apache.hadoop.fs.FileContext.getFileContext(self.Path(dst).toUri(), self.conf)
         opts = self.jvm.org.apache.hadoop.fs.Options.Rename
-        arr = self.jvm.java.lang.reflect.Array.newInstance(opts, 1)
+        arr = self.gateway.new_array(opts, 1)
         arr[0] = opts.OVERWRITE
         fc.rename(self.Path(src), self.Path(dst), arr)
 
+    def rename_new(self, src: str, dst: str) -> None:
+        """Rename ``src`` to a ``dst`` that does not exist yet."""
+        if not self.fs.rename(self.Path(src), self.Path(dst)):
+            raise RuntimeError(f"could not publish {dst}")
+
     def remove_own(self, p: str) -> None:
         """Remove a staging folder created by this run."""
         self.fs.delete(self.Path(p), True)
@@ -104,7 +110,7 @@ def publish_folder(writer: DataFrameWriter, spark: SparkSession, path: str, fmt:
     staging = f"{path}/_staging-{version}"
     try:
         writer.format(fmt).save(staging)
-        fs.rename_over(staging, f"{path}/{version}")
+        fs.rename_new(staging, f"{path}/{version}")
         pointer = f"{path}/_staging-{version}.pointer"
         fs.write_text(pointer, version)
         fs.rename_over(pointer, f"{path}/{LATEST}")
@@ -119,3 +125,9 @@ def latest_version(spark: SparkSession, path: str) -> str:
     """Folder of the most recently published version under ``path``."""
     fs = _Fs(spark, path)
     return f"{path.rstrip('/')}/{fs.read_text(f'{path}/{LATEST}').strip()}"
+
+
+def has_version(spark: SparkSession, path: str) -> bool:
+    """Whether a version was ever published under ``path``."""
+    fs = _Fs(spark, path)
+    return fs.exists(f"{path.rstrip('/')}/{LATEST}")
