@@ -13,7 +13,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans import abc, cohorts, curation, delivery, quality, reports, sales, scorecard, validation
+from marketlens.plans import (
+    abc,
+    approx,
+    cohorts,
+    curation,
+    delivery,
+    graphs,
+    quality,
+    reports,
+    sales,
+    scorecard,
+    validation,
+)
 from marketlens.session import output_root
 from marketlens.sources.tables import MarketTables
 
@@ -238,3 +250,29 @@ def quarantine_order_items(spark: SparkSession, location: str) -> DataFrame:
 
 def order_status_upsert(spark: SparkSession, location: str) -> DataFrame:
     return curation.order_status_upsert(_t(spark, location), output_root(spark) + "/curated")
+
+
+# Approximate aggregates.
+def approx_distinct_buyers_monthly(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_distinct_buyers_monthly(_t(spark, location))
+
+
+def approx_distinct_products_by_category(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_distinct_products_by_category(_t(spark, location))
+
+
+def approx_delivery_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_delivery_quantiles(_t(spark, location))
+
+
+def approx_heavy_sellers(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_heavy_sellers(_t(spark, location))
+
+
+# Graphs.
+def seller_buyer_components(spark: SparkSession, location: str) -> DataFrame:
+    return graphs.seller_buyer_components(_t(spark, location))
+
+
+def customer_identity_resolution(spark: SparkSession, location: str) -> DataFrame:
+    return graphs.customer_identity_resolution(_t(spark, location))
