@@ -27,6 +27,7 @@ from marketlens.plans import (
     validation,
 )
 from marketlens.session import output_root
+from marketlens.streaming import feeds
 from marketlens.sources.tables import MarketTables
 
 # Example filters of the parameterised jobs.
@@ -276,3 +277,28 @@ def seller_buyer_components(spark: SparkSession, location: str) -> DataFrame:
 
 def customer_identity_resolution(spark: SparkSession, location: str) -> DataFrame:
     return graphs.customer_identity_resolution(_t(spark, location))
+
+
+# Streaming jobs over the order-status feed (run to the end of the available feed).
+def order_updates_stream_state(spark: SparkSession, location: str) -> DataFrame:
+    return feeds.order_updates_stream_state(_t(spark, location))
+
+
+def stream_daily_created_orders(spark: SparkSession, location: str) -> DataFrame:
+    return feeds.stream_daily_created_orders(_t(spark, location))
+
+
+def stream_hourly_status_counts(spark: SparkSession, location: str) -> DataFrame:
+    return feeds.stream_hourly_status_counts(_t(spark, location))
+
+
+def stream_delivery_lead_times(spark: SparkSession, location: str) -> DataFrame:
+    return feeds.stream_delivery_lead_times(_t(spark, location))
+
+
+def stream_late_arrivals(spark: SparkSession, location: str) -> DataFrame:
+    return feeds.stream_late_arrivals(_t(spark, location))
+
+
+def stream_seller_delivered_revenue(spark: SparkSession, location: str) -> DataFrame:
+    return feeds.stream_seller_delivered_revenue(_t(spark, location))
