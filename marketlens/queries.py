@@ -22,6 +22,7 @@ from marketlens.plans import (
     graphs,
     quality,
     reports,
+    run,
     sales,
     scorecard,
     validation,
@@ -302,3 +303,15 @@ def stream_late_arrivals(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_seller_delivered_revenue(spark: SparkSession, location: str) -> DataFrame:
     return feeds.stream_seller_delivered_revenue(_t(spark, location))
+
+
+# The whole report run with the example filters; files go under <output folder>/report.
+def marketplace_report_run(spark: SparkSession, location: str) -> DataFrame:
+    result = run.run_report(
+        _t(spark, location),
+        output_root(spark) + "/report",
+        seller_state=EXAMPLE_STATE,
+        start_date=EXAMPLE_START,
+        end_date=EXAMPLE_END,
+    )
+    return result.summary
