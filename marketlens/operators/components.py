@@ -1,18 +1,23 @@
-"""Connected components over group memberships, by iterative minimum-label propagation.
+"""Connected components over group memberships: hooking and pointer jumping on DataFrames.
 
 Input: a membership table (node, group). Two nodes are connected when they
-share a group, transitively. Each round,
+share a group, transitively. Every node carries a label, a node id of its own
+component (initially itself). Each round:
 
 1. every group takes the smallest label among its members (a combinable
    ``min`` aggregation, so a group holding a third of all nodes is reduced on
-   the map side), and
-2. every node takes the smallest label among its groups.
-
-Labels start as the node ids, so on convergence each node carries the
-smallest node id of its component. Each round checks for changed labels (one
-small action) and checkpoints the labels into the shared checkpoint folder, so
-lineage stays one round deep and a lost executor recomputes one round only.
-The number of rounds is bounded by the component diameter.
+   the map side);
+2. hooking: each member, and the node its label names, take that group
+   minimum if it is smaller — so whole trees of labels move at once, not
+   one hop of the membership graph per round;
+3. pointer jumping: each node takes the label of its label's node, twice,
+   halving the remaining label chains.
+
+On convergence every node carries the smallest node id of its component. The
+number of rounds grows with the logarithm of the component size rather than
+with its diameter. Each round's labels are written to the shared checkpoint
+folder and read back, so lineage stays one round deep and a lost executor
+rereads the previous round instead of recomputing them all.
 """
 
 from __future__ import annotations
@@ -20,37 +25,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.session import checkpoint_root
+from marketlens.session import materialize
+
+JUMPS_PER_ROUND = 2
+
+
+def _jump(labels: DataFrame) -> DataFrame:
+    hop = labels.select(F.col("node").alias("__via"), F.col("label").alias("__hop"))
+    return labels.join(hop, labels["label"] == hop["__via"], "left").select(
+        "node", F.least(F.col("label"), F.coalesce(F.col("__hop"), F.col("label"))).alias("label")
+    )
 
 
-def connected_components(
-    memberships: DataFrame, node: str, group: str, max_rounds: int = 100
-) -> DataFrame:
+def connected_components(memberships: DataFrame, node: str, group: str, max_rounds: int = 64) -> DataFrame:
     """Return (node, label): label = smallest node id of the node's component.
 
     Nodes without a membership row are not returned. Raises if the labels do
     not settle within ``max_rounds``.
     """
-    checkpoint_root(memberships.sparkSession)
-    edges = memberships.select(F.col(node).alias("node"), F.col(group).alias("grp")).where(
-        F.col("node").isNotNull() & F.col("grp").isNotNull()
-    ).distinct().checkpoint()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    edges = materialize(
+        memberships.select(F.col(node).alias("node"), F.col(group).alias("grp"))
+        .where(F.col("node").isNotNull() & F.col("grp").isNotNull())
+        .distinct(),
+        "component_edges",
+    )
+    labels = materialize(edges.groupBy("node").agg(F.min("node").alias("label")), "component_labels")
     for _ in range(max_rounds):
-        group_labels = edges.join(labels, "node").groupBy("grp").agg(F.min("label").alias("glabel"))
-        new = (
-            edges.join(group_labels, "grp")
-            .groupBy("node")
-            .agg(F.min("glabel").alias("label"))
-            .checkpoint()
+        member = edges.join(labels, "node")
+        group_min = member.groupBy("grp").agg(F.min("label").alias("gmin"))
+        hooked = member.join(group_min, "grp")
+        candidates = (
+            hooked.select("node", F.col("gmin").alias("cand"))
+            .unionByName(hooked.select(F.col("label").alias("node"), F.col("gmin").alias("cand")))
+            .unionByName(labels.select("node", F.col("label").alias("cand")))
         )
-        changed = (
-            new.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        new = materialize(candidates.groupBy("node").agg(F.min("cand").alias("label")), "component_hooked")
+        for _ in range(JUMPS_PER_ROUND):
+            new = _jump(new)
+        old = labels.select(F.col("node").alias("__old_node"), F.col("label").alias("__old"))
+        new = materialize(
+            new.join(old, new["node"] == old["__old_node"], "left").select(
+                "node", "label", (F.col("label") < F.col("__old")).alias("changed")
+            ),
+            "component_labels",
         )
-        labels = new
-        if changed == 0:
+        labels = new.select("node", "label")
+        if new.where(F.col("changed")).limit(1).count() == 0:
             return labels.select(F.col("node").alias(node), "label")
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")

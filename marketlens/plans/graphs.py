@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from marketlens.functions.text import collapse_spaces, strip_accents
 from marketlens.operators.components import connected_components
 from marketlens.sources.tables import MarketTables
 
@@ -37,30 +37,8 @@ def seller_buyer_components(t: MarketTables) -> DataFrame:
 
 
 def normalized_city(city):
-    """City text trimmed, inner white space collapsed, lower-cased and accent-free.
-
-    Accents are removed by canonical decomposition with combining marks dropped,
-    which Spark has no built-in for; it runs as an Arrow-batched pandas UDF over
-    the buyer records only (one row per record, not per order).
-    """
-    from pyspark.sql.functions import pandas_udf
-
-    # Defined here so it travels to the Python workers by value.
-    def strip_accents(cities):
-        import unicodedata
-
-        import pandas as pd
-
-        def strip(s):
-            if s is None:
-                return None
-            return "".join(ch for ch in unicodedata.normalize("NFD", s) if not unicodedata.combining(ch))
-
-        return pd.Series([strip(s) for s in cities], dtype=object)
-
-    strip = pandas_udf(strip_accents, T.StringType())
-    cleaned = F.lower(F.regexp_replace(F.trim(city), r"\s+", " "))
-    return strip(cleaned)
+    """City text trimmed, inner white space collapsed, lower-cased and accent-free."""
+    return strip_accents(F.lower(collapse_spaces(city)))
 
 
 def normalized_prefix(prefix):
@@ -72,16 +50,23 @@ def customer_identity_resolution(t: MarketTables) -> DataFrame:
     """Buyer records resolved into identities linked by person id or normalised postcode and city.
 
     Returns customer_id, identity_id (smallest customer_id of the identity) and
-    identity_size (records in it).
+    identity_size (records in it). City texts are normalised once per distinct
+    text (far fewer than records) and joined back.
     """
     c = t.customers.select("customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city")
     by_person = c.select("customer_id", F.concat(F.lit("p:"), F.col("customer_unique_id").cast("string")).alias("grp"))
-    address = F.concat(
-        F.lit("a:"), normalized_prefix(F.col("customer_zip_code_prefix")), F.lit("|"), normalized_city(F.col("customer_city"))
+    cities = (
+        c.select(F.col("customer_city").alias("__city"))
+        .where(F.col("__city").isNotNull())
+        .distinct()
+        .withColumn("__norm_city", normalized_city(F.col("__city")))
     )
-    by_address = c.where(F.col("customer_zip_code_prefix").isNotNull() & F.col("customer_city").isNotNull()).select(
-        "customer_id", address.alias("grp")
+    addressed = c.where(F.col("customer_zip_code_prefix").isNotNull() & F.col("customer_city").isNotNull())
+    addressed = addressed.join(cities, addressed["customer_city"] == cities["__city"], "inner")
+    address = F.concat(
+        F.lit("a:"), normalized_prefix(F.col("customer_zip_code_prefix")), F.lit("|"), F.col("__norm_city")
     )
+    by_address = addressed.select("customer_id", address.alias("grp"))
     labels = connected_components(by_person.unionByName(by_address), "customer_id", "grp")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("identity_size"))
     return labels.join(sizes, "label").select(

@@ -41,6 +41,7 @@ from marketlens.operators.filters import (
 )
 from marketlens.operators.ranking import global_dense_rank
 from marketlens.operators.scaling import minmax_normalize
+from marketlens.session import materialize
 from marketlens.sources.tables import MarketTables
 
 # Weights of the composite score, in the order they are added.
@@ -245,13 +246,13 @@ def seller_scorecard(
     The state filter comes before scaling, so scores are relative to the
     sellers shown. Rows are ordered by rank, then seller_id.
     """
-    metrics = seller_metrics(t, seller_state, start_date, end_date, grain)
+    metrics = materialize(seller_metrics(t, seller_state, start_date, end_date, grain), "seller_metrics")
     return _finish(score_and_rank(metrics)).orderBy("seller_rank", "seller_id")
 
 
 def seller_normalized_metrics(t: MarketTables) -> DataFrame:
     """Raw metrics with their scaled values, for inspecting how scores arise."""
-    m = normalized_metrics(seller_metrics(t))
+    m = normalized_metrics(materialize(seller_metrics(t), "seller_metrics"))
     return m.select(
         "seller_id",
         F.col("total_revenue").cast("double").alias("total_revenue"),
@@ -271,7 +272,7 @@ def all_state_scorecards(t: MarketTables) -> DataFrame:
     Scaling and ranking are partitioned by state, so this is one pass over the
     lines rather than one run per state.
     """
-    metrics = seller_metrics(t).where(F.col("seller_state").isNotNull())
+    metrics = materialize(seller_metrics(t).where(F.col("seller_state").isNotNull()), "seller_metrics")
     return _finish(score_and_rank(metrics, partition_by=["seller_state"]))
 
 
@@ -344,7 +345,7 @@ def seller_scorecard_monthly(t: MarketTables) -> DataFrame:
         F.coalesce(F.col("avg_review_score"), F.lit(0.0)).alias("avg_review_score"),
         F.coalesce(F.col("cancellation_rate_pct"), F.lit(0.0)).alias("cancellation_rate_pct"),
     )
-    ranked = score_and_rank(metrics, partition_by=["month"])
+    ranked = score_and_rank(materialize(metrics, "seller_month_metrics"), partition_by=["month"])
     return ranked.select(
         "month",
         "seller_id",

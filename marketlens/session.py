@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "marketlens.output.dir"
 
@@ -36,3 +36,18 @@ def output_root(spark: SparkSession) -> str:
 def fresh_dir(root: str, prefix: str) -> str:
     """A new, unique folder name under ``root`` (not created yet)."""
     return f"{root}/{prefix}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    Used where a reduced intermediate (one row per seller, product or buyer)
+    feeds several branches of a plan: it is computed once instead of once per
+    branch, its lineage is cut, and a lost executor rereads the files rather
+    than recomputing the joins behind them. The files live in the checkpoint
+    folder, whose retention the cluster manages.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(checkpoint_root(spark) + "/tables", name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
