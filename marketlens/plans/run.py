@@ -31,7 +31,7 @@ from marketlens.plans.reports import state_chart_data, summary_report
 from marketlens.plans.scorecard import seller_scorecard
 from marketlens.plans.validation import validate
 from marketlens.session import checkpoint_root
-from marketlens.sources.files import publish_file, publish_folder
+from marketlens.sources.files import write_chart_json, write_detail_parquet, write_summary_csv
 from marketlens.sources.tables import MarketTables
 
 
@@ -70,9 +70,7 @@ def run_report(
     chart = state_chart_data(scorecard)
 
     out = output_dir.rstrip("/")
-    summary_path = publish_file(summary.orderBy(
-        summary["state_total_revenue"].desc_nulls_last(), summary["seller_state"].asc_nulls_first()
-    ), f"{out}/summary.csv", "csv", header="true")
-    detail_path = publish_folder(abc.write, spark, f"{out}/abc_detail", "parquet")
-    chart_path = publish_file(chart, f"{out}/state_chart.json", "json")
+    summary_path = write_summary_csv(summary, f"{out}/summary.csv")
+    detail_path = write_detail_parquet(abc, f"{out}/abc_detail")
+    chart_path = write_chart_json(chart, f"{out}/state_chart.json")
     return ReportResult(summary, corridors, checks, summary_path, detail_path, chart_path)

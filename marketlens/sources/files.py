@@ -131,3 +131,21 @@ def has_version(spark: SparkSession, path: str) -> bool:
     """Whether a version was ever published under ``path``."""
     fs = _Fs(spark, path)
     return fs.exists(f"{path.rstrip('/')}/{LATEST}")
+
+
+def write_summary_csv(summary: DataFrame, path: str) -> str:
+    """The state summary as one CSV file with a header, highest state revenue first."""
+    ordered = summary.orderBy(
+        summary["state_total_revenue"].desc_nulls_last(), summary["seller_state"].asc_nulls_first()
+    )
+    return publish_file(ordered, path, "csv", header="true")
+
+
+def write_detail_parquet(detail: DataFrame, path: str) -> str:
+    """The ABC detail as a new Parquet version under ``path``."""
+    return publish_folder(detail.write, detail.sparkSession, path, "parquet")
+
+
+def write_chart_json(chart: DataFrame, path: str) -> str:
+    """The per-state chart data as one JSON-lines file (one record per state)."""
+    return publish_file(chart, path, "json")

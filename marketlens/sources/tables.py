@@ -238,3 +238,22 @@ def load_tables(spark: SparkSession, location: str) -> MarketTables:
     if not fs.exists(jvm_path):
         raise FileNotFoundError(location)
     return MarketTables(spark, location)
+
+
+def run_sql(t: MarketTables, sql: str, args: dict | None = None) -> DataFrame:
+    """Run Spark SQL over the marketplace tables with bound, nullable parameters.
+
+    Every table the text names is registered as a temporary view under its file
+    name (``order_headers`` is also reachable as ``orders``). Parameters use
+    ``:name`` markers; a None value binds SQL NULL, so ``:start IS NULL OR ...``
+    works as an optional filter and constant folding removes it.
+    """
+    import re
+
+    words = set(re.findall(r"[A-Za-z_][A-Za-z0-9_]*", sql))
+    for name in [*SCHEMAS, "orders"]:
+        if name in words:
+            df = t.orders if name == "orders" else t.get(name)
+            if df is not None:
+                df.createOrReplaceTempView(name)
+    return t.spark.sql(sql, args=args or {})
