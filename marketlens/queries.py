@@ -20,6 +20,7 @@ from marketlens.plans import (
     curation,
     delivery,
     graphs,
+    models,
     quality,
     reports,
     run,
@@ -315,3 +316,24 @@ def marketplace_report_run(spark: SparkSession, location: str) -> DataFrame:
         end_date=EXAMPLE_END,
     )
     return result.summary
+
+
+# Learning jobs: each returns its held-out (or future) predictions.
+def late_delivery_classifier(spark: SparkSession, location: str) -> DataFrame:
+    return models.late_delivery_classifier(_t(spark, location)).predictions
+
+
+def review_score_model(spark: SparkSession, location: str) -> DataFrame:
+    return models.review_score_model(_t(spark, location)).predictions
+
+
+def repeat_buyer_propensity(spark: SparkSession, location: str) -> DataFrame:
+    return models.repeat_buyer_propensity(_t(spark, location)).predictions
+
+
+def customer_value_segments(spark: SparkSession, location: str) -> DataFrame:
+    return models.customer_value_segments(_t(spark, location)).predictions
+
+
+def category_demand_forecast(spark: SparkSession, location: str) -> DataFrame:
+    return models.category_demand_forecast(_t(spark, location)).predictions
