@@ -232,3 +232,37 @@ def order_gaps(t: MarketTables, ts: str = PURCHASE_TS) -> DataFrame:
         severity = F.when(cond, F.lit(label)) if severity is None else severity.when(cond, F.lit(label))
     severity = severity.otherwise(F.lit(GAP_SEVERITY_LONGEST))
     return runs.select("gapStart", "gapEnd", "missingDays", severity.alias("Severity")).orderBy("gapStart")
+
+
+# Order-row anomalies profiled by ``order_anomalies``: label and condition text.
+KNOWN_STATUSES = (
+    "created", "approved", "invoiced", "processing", "shipped", "delivered", "canceled", "unavailable",
+)
+
+
+def order_anomalies(t: MarketTables) -> DataFrame:
+    """Order rows per kind of timeline or status anomaly, in one pass over the order table.
+
+    Kinds: NULL status; a status outside the known lower-case values (e.g.
+    'DELIVERED'); no purchase time; delivered without a delivery time; a
+    delivery time before the purchase; no estimated date. Each kind counts
+    rows (repeats included) and the share of all rows (r2, half away from zero).
+    """
+    status = F.col("order_status")
+    purchased = F.col("order_purchase_timestamp")
+    delivered = F.col("order_delivered_customer_date")
+    kinds = [
+        ("status_missing", status.isNull()),
+        ("status_unknown", status.isNotNull() & ~status.isin(*KNOWN_STATUSES)),
+        ("purchase_time_missing", purchased.isNull()),
+        ("delivered_without_time", (status == "delivered") & delivered.isNull()),
+        ("delivered_before_purchase", delivered < purchased),
+        ("estimate_missing", F.col("order_estimated_delivery_date").isNull()),
+    ]
+    agg = t.orders.agg(F.count(F.lit(1)).alias("total"), *[F.count_if(c).alias(k) for k, c in kinds])
+    stack = F.explode(F.array(*[F.struct(F.lit(k).alias("anomaly"), F.col(k).alias("rows")) for k, _ in kinds]))
+    return agg.select("total", stack.alias("s")).select(
+        "s.anomaly",
+        F.col("s.rows").cast("bigint").alias("rows"),
+        round_half_away(percent(F.col("s.rows"), F.col("total")), 2).alias("share_pct"),
+    )

@@ -337,3 +337,7 @@ def customer_value_segments(spark: SparkSession, location: str) -> DataFrame:
 
 def category_demand_forecast(spark: SparkSession, location: str) -> DataFrame:
     return models.category_demand_forecast(_t(spark, location)).predictions
+
+
+def order_anomalies(spark: SparkSession, location: str) -> DataFrame:
+    return quality.order_anomalies(_t(spark, location))
