@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.dates import day_diff, month_start
 from marketlens.functions.numeric import percent
 from marketlens.operators.filters import DELIVERED
+from marketlens.operators.joins import left_lookup
 from marketlens.plans.abc import billable_lines
 from marketlens.plans.sales import _english_categories
 from marketlens.sources.tables import MarketTables
@@ -39,7 +40,7 @@ def approx_distinct_buyers_monthly(t: MarketTables, rsd: float = DISTINCT_RSD) -
 def approx_distinct_products_by_category(t: MarketTables, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Approximate distinct sold products per English category over billable lines."""
     lines = billable_lines(t).select("product_id")
-    joined = lines.join(_english_categories(t), "product_id", "left")
+    joined = left_lookup(lines, _english_categories(t), "product_id")
     return joined.groupBy("category").agg(
         F.approx_count_distinct("product_id", rsd).cast("double").alias("approx_products")
     )

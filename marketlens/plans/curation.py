@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.operators.joins import left_flag_join
 from marketlens.sources.files import publish_folder
 from marketlens.sources.tables import SCHEMAS, MarketTables
 
@@ -99,22 +100,19 @@ def label_order_items(t: MarketTables) -> DataFrame:
     """Every order line with ``reason``: 'order', 'product' or 'seller' for the first
     missing or unknown reference, NULL for a clean line.
 
-    Parent keys are reduced to distinct ids; line keys meet them in left joins
-    (a hot seller is a skewed join key that adaptive execution splits).
+    Parent keys are reduced to distinct ids and met with left joins; NULL line
+    keys are spread over salted join keys, so lines missing a reference do not
+    all land in one task (a hot seller is a skewed key that adaptive execution
+    splits).
     """
     items = t.order_items
-    order_ids = t.orders.select(F.col("order_id").alias("__o")).distinct()
-    product_ids = t.products.select(F.col("product_id").alias("__p")).distinct()
-    seller_ids = t.sellers.select(F.col("seller_id").alias("__s")).distinct()
-    labelled = (
-        items.join(order_ids, items["order_id"] == F.col("__o"), "left")
-        .join(product_ids, items["product_id"] == F.col("__p"), "left")
-        .join(seller_ids, items["seller_id"] == F.col("__s"), "left")
-    )
+    labelled = left_flag_join(items, t.orders, "order_id", "__o")
+    labelled = left_flag_join(labelled, t.products, "product_id", "__p")
+    labelled = left_flag_join(labelled, t.sellers, "seller_id", "__s")
     reason = (
-        F.when(F.col("__o").isNull(), F.lit("order"))
-        .when(F.col("__p").isNull(), F.lit("product"))
-        .when(F.col("__s").isNull(), F.lit("seller"))
+        F.when(~F.col("__o"), F.lit("order"))
+        .when(~F.col("__p"), F.lit("product"))
+        .when(~F.col("__s"), F.lit("seller"))
     )
     return labelled.select(*items.columns, reason.alias("reason"))
 

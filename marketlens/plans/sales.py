@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.dates import day_diff, month_start
 from marketlens.functions.numeric import percent
 from marketlens.operators.filters import is_billable, is_measurable_delivery
+from marketlens.operators.joins import left_lookup
 from marketlens.plans.abc import billable_lines
 from marketlens.sources.tables import MarketTables
 
@@ -37,7 +38,7 @@ def monthly_revenue_by_category(t: MarketTables) -> DataFrame:
     per_product = lines.groupBy("purchase_month", "product_id", "order_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("revenue")
     )
-    joined = per_product.join(_english_categories(t), "product_id", "left")
+    joined = left_lookup(per_product, _english_categories(t), "product_id")
     return joined.groupBy("purchase_month", "category").agg(
         F.sum("n").cast("bigint").alias("lines"),
         F.count_distinct("order_id").cast("bigint").alias("orders"),

@@ -45,7 +45,8 @@ def read_current(spark: SparkSession, path: str, keys: list[str], schema: T.Stru
     batches = [p for p in (fs.list(path) if fs.exists(path) else []) if "/batch=" in p]
     if not batches:
         return spark.createDataFrame([], schema)
-    log = spark.read.schema(schema.add("batch", T.LongType())).parquet(path)
+    with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    log = spark.read.schema(with_batch).parquet(path)
     values = [c for c in schema.fieldNames() if c not in keys and c != "batch"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("__row"))
     return latest.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in values])
