@@ -164,3 +164,20 @@ def test_missing_orders_table_fails_checks_without_raising(spark, t):
     t1 = MarketTables.from_frames(spark, frames)
     got = {r["check"]: r["passed"] for r in validation.validation_gate(t1).collect()}
     assert got == {"tables_exist": False, "key_columns_not_null": False, "date_range": False, "row_counts": False}
+
+
+def test_empty_tables(spark):
+    t0 = hand_tables(spark, orders=[], items=[])
+    nulls = {r["tableName"]: r for r in quality.null_check(t0).collect()}
+    assert nulls["orders"]["totalRows"] == 0
+    assert nulls["orders"]["nullCustomerIdPercent"] is None and nulls["orders"]["nullProductIdPercent"] == 0.0
+    r = quality.date_range(t0).collect()[0]
+    assert (r["firstOrderDate"], r["PurchaseDays"], r["calendarDays"]) == (None, 0, None)
+    assert quality.order_gaps(t0).count() == 0
+    assert abc.abc_classification(t0).count() == 0
+    assert cohorts.cohort_retention(t0).count() == 0
+
+
+def test_state_without_sellers_gives_no_rows(t):
+    assert scorecard.seller_scorecard(t, seller_state="XX").count() == 0
+    assert delivery.delivery_corridors(t, seller_state="XX").count() == 0
