@@ -57,3 +57,25 @@ def filter_seller_state(sellers: DataFrame, seller_state: str | None = None) ->
     if seller_state is None:
         return sellers
     return sellers.where(F.col("seller_state") == F.lit(seller_state))
+
+
+def filter_order_status(orders: DataFrame, scope: str) -> DataFrame:
+    """Keep orders by status scope: 'billable', 'cancelled' or 'delivered' (exact, case-sensitive)."""
+    status = F.col("order_status")
+    conditions = {
+        "billable": is_billable(status),
+        "cancelled": is_cancelled(status),
+        "delivered": status == DELIVERED,
+    }
+    if scope not in conditions:
+        raise ValueError(f"scope must be one of {sorted(conditions)}")
+    return orders.where(conditions[scope])
+
+
+def filter_measurable_deliveries(orders: DataFrame) -> DataFrame:
+    """Delivered orders that have both an actual and an estimated delivery time."""
+    return orders.where(
+        is_measurable_delivery(
+            F.col("order_status"), F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
+        )
+    )

@@ -163,6 +163,44 @@ def seller_metrics_raw(
     )
 
 
+def seller_revenue(
+    t: MarketTables, start_date: dt.date | str | None = None, end_date: dt.date | str | None = None
+) -> DataFrame:
+    """Billable orders and revenue per seller_id (NULL and unknown ids included)."""
+    m = seller_metrics_raw(t, start_date, end_date)
+    return m.where(F.col("total_orders").isNotNull()).select(
+        "seller_id", "total_orders", F.col("total_revenue").cast("double").alias("total_revenue")
+    )
+
+
+def seller_on_time_rate(
+    t: MarketTables,
+    start_date: dt.date | str | None = None,
+    end_date: dt.date | str | None = None,
+    grain: str = "item",
+) -> DataFrame:
+    """On-time rate per seller_id over measurable deliveries (line grain may pass 100)."""
+    m = seller_metrics_raw(t, start_date, end_date, grain)
+    return m.where(F.col("on_time_rate_pct").isNotNull()).select("seller_id", "on_time_rate_pct")
+
+
+def seller_review_score(t: MarketTables) -> DataFrame:
+    """Mean review score per seller_id over its distinct (seller, order) pairs; ignores dates and status."""
+    m = seller_metrics_raw(t)
+    return m.where(F.col("avg_review_score").isNotNull()).select("seller_id", "avg_review_score")
+
+
+def seller_cancellation_rate(
+    t: MarketTables,
+    start_date: dt.date | str | None = None,
+    end_date: dt.date | str | None = None,
+    grain: str = "item",
+) -> DataFrame:
+    """Cancelled lines (or orders) per distinct order of any status, per seller_id."""
+    m = seller_metrics_raw(t, start_date, end_date, grain)
+    return m.where(F.col("cancellation_rate_pct").isNotNull()).select("seller_id", "cancellation_rate_pct")
+
+
 def seller_metrics(
     t: MarketTables,
     seller_state: str | None = None,

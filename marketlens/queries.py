@@ -68,25 +68,19 @@ def seller_normalized_metrics(spark: SparkSession, location: str) -> DataFrame:
 
 
 def seller_revenue(spark: SparkSession, location: str) -> DataFrame:
-    m = scorecard.seller_metrics_raw(_t(spark, location))
-    return m.where(m["total_orders"].isNotNull()).select(
-        "seller_id", "total_orders", m["total_revenue"].cast("double").alias("total_revenue")
-    )
+    return scorecard.seller_revenue(_t(spark, location))
 
 
 def seller_on_time_rate(spark: SparkSession, location: str) -> DataFrame:
-    m = scorecard.seller_metrics_raw(_t(spark, location))
-    return m.where(m["on_time_rate_pct"].isNotNull()).select("seller_id", "on_time_rate_pct")
+    return scorecard.seller_on_time_rate(_t(spark, location))
 
 
 def seller_review_score(spark: SparkSession, location: str) -> DataFrame:
-    m = scorecard.seller_metrics_raw(_t(spark, location))
-    return m.where(m["avg_review_score"].isNotNull()).select("seller_id", "avg_review_score")
+    return scorecard.seller_review_score(_t(spark, location))
 
 
 def seller_cancellation_rate(spark: SparkSession, location: str) -> DataFrame:
-    m = scorecard.seller_metrics_raw(_t(spark, location))
-    return m.where(m["cancellation_rate_pct"].isNotNull()).select("seller_id", "cancellation_rate_pct")
+    return scorecard.seller_cancellation_rate(_t(spark, location))
 
 
 # ABC classification family.

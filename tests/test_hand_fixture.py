@@ -181,3 +181,15 @@ def test_empty_tables(spark):
 def test_state_without_sellers_gives_no_rows(t):
     assert scorecard.seller_scorecard(t, seller_state="XX").count() == 0
     assert delivery.delivery_corridors(t, seller_state="XX").count() == 0
+
+
+def test_status_scopes(t):
+    from marketlens.operators.filters import filter_measurable_deliveries, filter_order_status
+
+    def ids(df):
+        return sorted(r["order_id"] for r in df.collect())
+
+    assert ids(filter_order_status(t.orders, "billable")) == [1, 2, 3, 4, 6]
+    assert ids(filter_order_status(t.orders, "cancelled")) == [5]
+    assert ids(filter_order_status(t.orders, "delivered")) == [1, 2, 3, 4, 6]
+    assert ids(filter_measurable_deliveries(t.orders)) == [1, 2, 3, 6]
