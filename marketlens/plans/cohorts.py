@@ -4,13 +4,10 @@ A buyer identity is, by default, postcode prefix + '_' + city as stored (so
 neighbours merge); ``identity="person"`` uses ``customer_unique_id`` instead.
 
 Plan shape, built to survive an identity holding a large share of all orders:
-
-* first order per identity: ``min(struct(ts is NULL, ts, order_id, ...))`` in a
-  plain aggregation, so a hot identity is pre-combined on the map side;
-* second order: the identity's orders joined back to that one-row-per-identity
-  table, keeping other order ids, then ``min(ts)`` — again combinable. A hot
-  identity becomes a skewed join key, which adaptive execution splits. No
-  window is partitioned by identity.
+order copies collapse per (identity, order_id), then a top-2 per identity
+(``row_number() <= 2``) yields the first order and the return. Spark runs that
+limit partially before the shuffle, so a hot identity costs at most two rows
+per task, and the resolved orders are read once.
 
 The NULL identity (postcode or city missing) is one group that never returns.
 """
@@ -19,7 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import day_diff, month_start
@@ -89,18 +86,33 @@ def first_orders(resolved: DataFrame) -> DataFrame:
 
 
 def cohort_activity(resolved: DataFrame, horizons=HORIZONS) -> DataFrame:
-    """Per identity: first order, next order time, days to return and retained flags."""
-    firsts = first_orders(resolved)
-    keyed = firsts.where(F.col("customer_unique").isNotNull()).select(
-        F.col("customer_unique").alias("__identity"), F.col("first_order_id").alias("__first_id")
+    """Per identity: first order, next order time, days to return and retained flags.
+
+    Order copies collapse per (identity, order_id) first; then the two earliest
+    orders of each identity (NULL times last, ties to the lowest order_id) come
+    from ``row_number() <= 2``, which Spark plans as a partial top-2 before the
+    shuffle, so an identity with a huge number of orders sends at most two rows
+    per task. The second of them is the earliest other order (the return).
+    The NULL identity never returns.
+    """
+    orders = resolved.groupBy("customer_unique", "order_id").agg(
+        F.min("ts").alias("ts"), F.first("customer_state", ignorenulls=False).alias("customer_state")
     )
-    others = resolved.join(keyed, resolved["customer_unique"] == keyed["__identity"], "inner").where(
-        F.col("order_id") != F.col("__first_id")
+    w = Window.partitionBy("customer_unique").orderBy(F.col("ts").asc_nulls_last(), F.col("order_id").asc())
+    top2 = orders.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= 2)
+    act = top2.groupBy("customer_unique").agg(
+        F.max(F.when(F.col("__rn") == 1, F.struct("order_id", "ts", "customer_state"))).alias("f"),
+        F.max(F.when(F.col("__rn") == 2, F.col("ts"))).alias("second_order_ts"),
+    )
+    act = act.select(
+        "customer_unique",
+        F.col("f.order_id").alias("first_order_id"),
+        F.col("f.ts").alias("first_order_ts"),
+        month_start(F.col("f.ts")).alias("cohort_month"),
+        F.col("f.customer_state").alias("customer_state"),
+        F.when(F.col("customer_unique").isNotNull(), F.col("second_order_ts")).alias("second_order_ts"),
     )
-    seconds = others.groupBy("customer_unique").agg(F.min("ts").alias("second_order_ts"))
-    act = firsts.join(seconds, "customer_unique", "left")
-    days = day_diff(F.col("second_order_ts"), F.col("first_order_ts"))
-    act = act.withColumn("days_to_return", days)
+    act = act.withColumn("days_to_return", day_diff(F.col("second_order_ts"), F.col("first_order_ts")))
     for n in horizons:
         act = act.withColumn(
             f"retained_{n}d",
