@@ -1,6 +1,7 @@
 """Streaming jobs: incremental arrival, restart from checkpoint, equality with the batch result."""
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.compute as pc
@@ -44,6 +45,31 @@ def test_feed_jobs_resume_and_match_batch(spark, sf001):
     assert_same_rows(feeds.order_updates_stream_state(t, max_files_per_trigger=1), con, sql["order_updates_stream_state"])
     assert_same_rows(feeds.stream_daily_created_orders(t, max_files_per_trigger=1), con, sql["stream_daily_created_orders"])
 
+
+def test_all_feed_jobs_over_several_batches(spark, sf001):
+    location = tempfile.mkdtemp(prefix="feed-")
+    feed_dir = os.path.join(location, "order_updates.parquet")
+    os.mkdir(feed_dir)
+    shutil.copy(f"{sf001}/order_items.parquet", os.path.join(location, "order_items.parquet"))
+    parts = _feed_parts(sf001)
+    t = MarketTables(spark, location)
+    sql = oracle.all_sql()
+    jobs = [
+        "order_updates_stream_state",
+        "stream_daily_created_orders",
+        "stream_hourly_status_counts",
+        "stream_delivery_lead_times",
+        "stream_late_arrivals",
+        "stream_seller_delivered_revenue",
+    ]
+    _deliver(parts, feed_dir, [0])
+    for name in jobs:
+        getattr(feeds, name)(t, max_files_per_trigger=1).count()
+    _deliver(parts, feed_dir, [1, 2, 3])
+    con = duck(location)
+    for name in jobs:
+        assert_same_rows(getattr(feeds, name)(t, max_files_per_trigger=1), con, sql[name])
+
     # A rerun with nothing new leaves the results unchanged.
     assert_same_rows(feeds.order_updates_stream_state(t), con, sql["order_updates_stream_state"])
 
