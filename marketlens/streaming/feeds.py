@@ -65,7 +65,7 @@ def run_to_state(aggregated: DataFrame, folder: str, keys: list[str]) -> DataFra
     query = (
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(KeyedStateSink(f"{folder}/state"))
+        .foreachBatch(KeyedStateSink(f"{folder}/state", keys, schema))
         .trigger(availableNow=True)
         .start()
     )

@@ -1,10 +1,18 @@
 """A keyed table kept current from a streaming query's update-mode output.
 
-Each micro-batch's updated rows are written as one folder ``batch=<id>``
-(staged, then renamed into place). A batch that is replayed after a restart
-finds its folder already committed and is skipped, so replays neither lose nor
-double-count anything. Readers take, per key, the row of the newest batch — a
-combinable ``max_by`` aggregation.
+Layout under the table folder:
+
+* ``batches/batch=<id>`` — the updated rows of one micro-batch, staged and then
+  renamed into place. A batch replayed after a restart finds its folder
+  already committed and is skipped, so replays neither lose nor double-count.
+* ``snapshots/upto=<id>`` — every ``COMPACT_EVERY`` batches, the whole current
+  table as of that batch, written the same way.
+
+Readers take the latest snapshot plus the batches after it (partition
+pruning skips the rest) and keep, per key, the row of the newest batch — a
+combinable ``max_by`` aggregation — so reading cost stays bounded by the
+snapshot size and the last few batches, not by the stream's whole history.
+Older folders are left in place.
 """
 
 from __future__ import annotations
@@ -17,36 +25,72 @@ from pyspark.sql import types as T
 
 from marketlens.sources.files import _Fs
 
+COMPACT_EVERY = 50
+
+
+def _staged_write(df: DataFrame, fs: _Fs, root: str, target: str) -> None:
+    staging = f"{root}/_staging-{uuid.uuid4().hex}"
+    try:
+        df.write.parquet(staging)
+        fs.rename_new(staging, target)
+    finally:
+        if fs.exists(staging):
+            fs.remove_own(staging)
+
 
 class KeyedStateSink:
-    """``foreachBatch`` target: append each batch's rows as an idempotent batch folder."""
+    """``foreachBatch`` target: append each batch as an idempotent folder, snapshot periodically."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, keys: list[str], schema: T.StructType, compact_every: int | None = None):
         self.path = path.rstrip("/")
+        self.keys = keys
+        self.schema = schema
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fs = _Fs(spark, self.path)
-        target = f"{self.path}/batch={batch_id:012d}"
-        if fs.exists(target):
-            return
-        staging = f"{self.path}/_staging-{uuid.uuid4().hex}"
-        try:
-            batch.write.parquet(staging)
-            fs.rename_new(staging, target)
-        finally:
-            if fs.exists(staging):
-                fs.remove_own(staging)
+        target = f"{self.path}/batches/batch={batch_id:012d}"
+        if not fs.exists(target):
+            fs.mkdirs(f"{self.path}/batches")
+            _staged_write(batch, fs, self.path, target)
+        every = self.compact_every or COMPACT_EVERY
+        snapshot = f"{self.path}/snapshots/upto={batch_id:012d}"
+        if (batch_id + 1) % every == 0 and not fs.exists(snapshot):
+            fs.mkdirs(f"{self.path}/snapshots")
+            current = read_current(spark, self.path, self.keys, self.schema)
+            _staged_write(current, fs, self.path, snapshot)
+
+
+def _ids(fs: _Fs, folder: str, prefix: str) -> list[int]:
+    if not fs.exists(folder):
+        return []
+    out = []
+    for p in fs.list(folder):
+        name = p.rstrip("/").rsplit("/", 1)[-1]
+        if name.startswith(prefix):
+            out.append(int(name[len(prefix):]))
+    return sorted(out)
 
 
 def read_current(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
     """The current row per key: the one from the newest batch that touched the key."""
     fs = _Fs(spark, path)
-    batches = [p for p in (fs.list(path) if fs.exists(path) else []) if "/batch=" in p]
-    if not batches:
+    path = path.rstrip("/")
+    snapshots = _ids(fs, f"{path}/snapshots", "upto=")
+    batches = _ids(fs, f"{path}/batches", "batch=")
+    upto = snapshots[-1] if snapshots else -1
+    parts = []
+    if snapshots:
+        snap = spark.read.schema(schema).parquet(f"{path}/snapshots/upto={upto:012d}")
+        parts.append(snap.withColumn("batch", F.lit(upto).cast("long")))
+    if any(b > upto for b in batches):
+        with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+        log = spark.read.schema(with_batch).parquet(f"{path}/batches").where(F.col("batch") > upto)
+        parts.append(log)
+    if not parts:
         return spark.createDataFrame([], schema)
-    with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
-    log = spark.read.schema(with_batch).parquet(path)
-    values = [c for c in schema.fieldNames() if c not in keys and c != "batch"]
+    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    values = [c for c in schema.fieldNames() if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("__row"))
     return latest.select(*keys, *[F.col(f"__row.{c}").alias(c) for c in values])

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 
 from marketlens.plans import oracle
 from marketlens.sources.tables import MarketTables
-from marketlens.streaming import feeds
+from marketlens.streaming import feeds, state_table
 from tests.compare import assert_same_rows, duck
 
 
@@ -46,7 +46,9 @@ def test_feed_jobs_resume_and_match_batch(spark, sf001):
     assert_same_rows(feeds.stream_daily_created_orders(t, max_files_per_trigger=1), con, sql["stream_daily_created_orders"])
 
 
-def test_all_feed_jobs_over_several_batches(spark, sf001):
+def test_all_feed_jobs_over_several_batches(spark, sf001, monkeypatch):
+    # Snapshot every second batch, so reads combine a snapshot with later batches.
+    monkeypatch.setattr(state_table, "COMPACT_EVERY", 2)
     location = tempfile.mkdtemp(prefix="feed-")
     feed_dir = os.path.join(location, "order_updates.parquet")
     os.mkdir(feed_dir)
@@ -69,6 +71,8 @@ def test_all_feed_jobs_over_several_batches(spark, sf001):
     con = duck(location)
     for name in jobs:
         assert_same_rows(getattr(feeds, name)(t, max_files_per_trigger=1), con, sql[name])
+    snapshots = feeds.work_dir(spark, "order_state", location) + "/state/snapshots"
+    assert sorted(os.listdir(snapshots.replace("file:", ""))) == ["upto=000000000001", "upto=000000000003"]
 
     # A rerun with nothing new leaves the results unchanged.
     assert_same_rows(feeds.order_updates_stream_state(t), con, sql["order_updates_stream_state"])
