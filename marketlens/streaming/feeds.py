@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import day_diff
-from marketlens.session import checkpoint_root
+from marketlens.session import checkpoint_root, materialize
 from marketlens.sources.files import _Fs
 from marketlens.sources.tables import SCHEMAS, MarketTables
 from marketlens.streaming.state_table import KeyedStateSink, read_current
@@ -120,19 +120,23 @@ def arrivals_per_day(feed: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> D
     )
 
 
-def seller_delivered_revenue_stream(feed: DataFrame, order_items: DataFrame) -> DataFrame:
+def order_seller_lines(order_items: DataFrame) -> DataFrame:
+    """Static order lines reduced per (order, seller): the revenue of each pair."""
+    return (
+        order_items.where(F.col("order_id").isNotNull())
+        .groupBy("order_id", "seller_id")
+        .agg(F.sum(F.col("price") + F.col("freight_value")).alias("revenue"))
+    )
+
+
+def seller_delivered_revenue_stream(feed: DataFrame, lines: DataFrame) -> DataFrame:
     """Stream: revenue per seller from orders as their first delivery update arrives.
 
     Delivered orders are deduplicated by order_id (which also drops repeated
-    update ids), then joined to the static lines pre-reduced per (order, seller)
-    — a stateless stream–static join — and summed per seller.
+    update ids), then joined to the static (order, seller) line totals — a
+    stateless stream–static join — and summed per seller.
     """
     delivered = feed.where(F.col("order_status") == "delivered").dropDuplicates(["order_id"]).select("order_id")
-    lines = (
-        order_items.where(F.col("order_id").isNotNull())
-        .groupBy("order_id", "seller_id")
-        .agg(F.sum(F.col("price") + F.col("freight_value")).alias("revenue"))
-    )
     return delivered.join(lines, "order_id", "inner").groupBy("seller_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("delivered_orders"),
         F.sum("revenue").alias("revenue"),
@@ -197,7 +201,10 @@ def stream_late_arrivals(t: MarketTables, max_files_per_trigger: int | None = No
 def stream_seller_delivered_revenue(t: MarketTables, max_files_per_trigger: int | None = None) -> DataFrame:
     spark = t.spark
     state = run_to_state(
-        seller_delivered_revenue_stream(read_feed(spark, t.location, max_files_per_trigger), t.order_items),
+        # The static side is reduced and written once, not re-aggregated in every micro-batch.
+        seller_delivered_revenue_stream(
+            read_feed(spark, t.location, max_files_per_trigger), materialize(order_seller_lines(t.order_items), "order_seller_lines")
+        ),
         work_dir(spark, "seller_revenue", t.location),
         ["seller_id"],
     )
