@@ -29,6 +29,9 @@ from marketlens.streaming.state_table import KeyedStateSink, read_current
 
 FEED = "order_updates"
 LATE_AFTER_SECONDS = 3600
+# Version of the checkpoint and state-table layout; a new layout starts new folders
+# instead of resuming from an incompatible checkpoint.
+STATE_LAYOUT = "v2"
 
 
 def read_feed(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -55,7 +58,7 @@ def unique_updates(feed: DataFrame) -> DataFrame:
 def work_dir(spark: SparkSession, job: str, location: str) -> str:
     """Checkpoint and state folder of one job over one feed location (in the shared checkpoint folder)."""
     tag = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/streams/{job}/{tag}"
+    return f"{checkpoint_root(spark)}/streams/{STATE_LAYOUT}/{job}/{tag}"
 
 
 def run_to_state(aggregated: DataFrame, folder: str, keys: list[str]) -> DataFrame:
