@@ -8,6 +8,8 @@ readable and a restarted run publishes whole new versions.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -212,3 +214,37 @@ def order_status_upsert(t: MarketTables, output_root: str | None = None, base: D
     spark = t.spark
     version = publish_folder(merged.write, spark, f"{output_root}/orders_current", "parquet")
     return spark.read.parquet(version)
+
+
+# Tables keyed by order: bucketed by order_id so their joins need no shuffle.
+ORDER_KEYED = ("order_headers", "order_items", "order_reviews", "order_payments", "order_updates")
+
+
+def publish_bucketed_tables(t: MarketTables, database: str, buckets: int = 512, tables=RAW_TABLES) -> DataFrame:
+    """Publish the raw tables, under their declared schemas, as catalog tables for the jobs.
+
+    Order-keyed tables are bucketed and sorted by ``order_id`` with the same
+    bucket count, so joins between them (lines ⋈ orders, ⋈ reviews, ⋈ payments)
+    and the per-order aggregations after them run without a shuffle. Each table
+    is written as a new version ``<name>__v<id>``; the view ``<name>`` is then
+    pointed at it, an atomic catalog change, so readers never see a partial
+    table and earlier versions stay available. Every schema is checked before
+    anything is written. Returns (table_name, rows_written, bucketed).
+
+    Read the result with ``MarketTables.from_catalog(spark, database)``.
+    """
+    spark = t.spark
+    conformed = {name: conform(t[name], name) for name in tables}
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    version = uuid.uuid4().hex[:12]
+    rows = []
+    for name, df in conformed.items():
+        target = f"`{database}`.`{name}__v{version}`"
+        writer = df.write.format("parquet")
+        bucketed = name in ORDER_KEYED
+        if bucketed:
+            writer = writer.bucketBy(buckets, "order_id").sortBy("order_id")
+        writer.saveAsTable(target)
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM {target}")
+        rows.append((name, spark.table(target).count(), bucketed))
+    return _counts_frame(spark, rows, "table_name string, rows_written bigint, bucketed boolean")

@@ -146,9 +146,11 @@ class MarketTables:
         spark: SparkSession,
         location: str | None = None,
         frames: Mapping[str, DataFrame] | None = None,
+        database: str | None = None,
     ):
         self.spark = spark
         self.location = location.rstrip("/") if location else None
+        self.database = database
         self._frames: dict[str, DataFrame] = dict(frames or {})
         self._missing: set[str] = set()
 
@@ -156,6 +158,13 @@ class MarketTables:
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> MarketTables:
         return cls(spark, None, frames)
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, database: str) -> MarketTables:
+        """Tables (or views) of a catalog database, e.g. the bucketed ones published by
+        :func:`marketlens.plans.curation.publish_bucketed_tables`; bucketing then lets
+        joins on order_id run without a shuffle."""
+        return cls(spark, None, None, database)
+
     def path(self, name: str) -> str:
         if self.location is None:
             raise KeyError(name)
@@ -172,8 +181,15 @@ class MarketTables:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._frames:
             return self._frames[name]
-        if name in self._missing or self.location is None:
+        if name in self._missing or (self.location is None and self.database is None):
             raise KeyError(name)
+        if self.database is not None:
+            if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
+                self._missing.add(name)
+                raise KeyError(name)
+            df = self.spark.table(f"{self.database}.{name}")
+            self._frames[name] = df
+            return df
         try:
             df = self.spark.read.parquet(self.path(name))
         except AnalysisException as err:
@@ -226,7 +242,7 @@ class MarketTables:
 
     def with_frames(self, **frames: DataFrame) -> MarketTables:
         """A copy with some tables replaced (e.g. a deduplicated or curated version)."""
-        merged = MarketTables(self.spark, self.location, {**self._frames, **frames})
+        merged = MarketTables(self.spark, self.location, {**self._frames, **frames}, self.database)
         merged._missing = set(self._missing) - set(frames)
         return merged
 
