@@ -248,10 +248,10 @@ def weighted_score(df: DataFrame, weights=WEIGHTS, out: str = "score") -> DataFr
     return df.withColumn(out, total)
 
 
-def score_and_rank(metrics: DataFrame, partition_by=()) -> DataFrame:
+def score_and_rank(metrics: DataFrame, partition_by=(), weights=WEIGHTS) -> DataFrame:
     """Scale, weight, round and dense-rank a table of seller metrics."""
     keys = list(partition_by)
-    scored = weighted_score(normalized_metrics(metrics, keys))
+    scored = weighted_score(normalized_metrics(metrics, keys), weights)
     ranked = global_dense_rank(scored, "score", "seller_rank", descending=True, partition_by=keys)
     return ranked.withColumn("composite_score", round_half_away(F.col("score"), 4))
 
@@ -278,14 +278,17 @@ def seller_scorecard(
     start_date: dt.date | str | None = None,
     end_date: dt.date | str | None = None,
     grain: str = "item",
+    weights=WEIGHTS,
 ) -> DataFrame:
     """The ranked seller scorecard, one row per sellers row of the state (all when None).
 
     The state filter comes before scaling, so scores are relative to the
-    sellers shown. Rows are ordered by rank, then seller_id.
+    sellers shown. ``weights`` pairs each scaled metric with its weight (the
+    report's 0.30 / 0.30 / 0.25 / 0.15 by default). Rows are ordered by rank,
+    then seller_id.
     """
     metrics = materialize(seller_metrics(t, seller_state, start_date, end_date, grain), "seller_metrics")
-    return _finish(score_and_rank(metrics)).orderBy("seller_rank", "seller_id")
+    return _finish(score_and_rank(metrics, weights=weights)).orderBy("seller_rank", "seller_id")
 
 
 def seller_normalized_metrics(t: MarketTables) -> DataFrame:

@@ -193,3 +193,9 @@ def test_status_scopes(t):
     assert ids(filter_order_status(t.orders, "cancelled")) == [5]
     assert ids(filter_order_status(t.orders, "delivered")) == [1, 2, 3, 4, 6]
     assert ids(filter_measurable_deliveries(t.orders)) == [1, 2, 3, 6]
+
+
+def test_custom_weights_rank_on_revenue_alone(t):
+    weights = (("norm_revenue", 1.0), ("norm_on_time", 0.0), ("norm_review", 0.0), ("norm_cancellation", 0.0))
+    got = rows(scorecard.seller_scorecard(t, weights=weights), "seller_id", "composite_score", "seller_rank")
+    assert got == [(31, 1.0, 1), (32, 0.375, 2), (33, 0.2917, 3), (34, 0.0, 4)]
