@@ -1,10 +1,9 @@
 """Named jobs over a folder of marketplace tables: ``job(spark, location) -> DataFrame``.
 
 Each function opens the tables under ``location`` and returns the lazy result
-of one analysis, profile or check. Parameterised jobs carry the example
-filters a scheduled report would use (the largest seller state and the 2022
-purchase year); call the functions in :mod:`marketlens.plans` directly for
-other values.
+of one analysis, profile or check. Parameterised jobs carry example filters
+(seller state 'CB' and the 2022 purchase year); call the functions in
+:mod:`marketlens.plans` directly for other values.
 """
 
 from __future__ import annotations
@@ -29,8 +28,8 @@ from marketlens.plans import (
     validation,
 )
 from marketlens.session import output_root
-from marketlens.streaming import feeds
 from marketlens.sources.tables import MarketTables
+from marketlens.streaming import feeds
 
 # Example filters of the parameterised jobs.
 EXAMPLE_STATE = "CB"
