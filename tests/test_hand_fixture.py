@@ -199,3 +199,30 @@ def test_custom_weights_rank_on_revenue_alone(t):
     weights = (("norm_revenue", 1.0), ("norm_on_time", 0.0), ("norm_review", 0.0), ("norm_cancellation", 0.0))
     got = rows(scorecard.seller_scorecard(t, weights=weights), "seller_id", "composite_score", "seller_rank")
     assert got == [(31, 1.0, 1), (32, 0.375, 2), (33, 0.2917, 3), (34, 0.0, 4)]
+
+
+def test_start_after_end_empties_windowed_analyses(t):
+    start, end = "2018-03-01", "2018-01-01"
+    assert abc.abc_classification(t, start, end).count() == 0
+    assert cohorts.cohort_retention(t, start, end).count() == 0
+    assert delivery.delivery_corridors(t, None, start, end).count() == 0
+    summary = reports.summary_report(
+        scorecard.seller_scorecard(t, None, start, end), abc.abc_classification(t, start, end),
+        cohorts.cohort_retention(t, start, end),
+    )
+    got = {r["seller_state"]: (r["abc_a_products"], r["latest_cohort_retention_30d_pct"]) for r in summary.collect()}
+    assert got == {"SP": (0, None), "RJ": (0, None), "MG": (0, None)}
+
+
+@pytest.mark.parametrize("n, passes", [(999, False), (1000, True)])
+def test_row_count_minimum_is_inclusive(spark, n, passes):
+    from marketlens.sources.tables import MarketTables
+
+    ids = spark.range(1, n + 1)
+    frames = {
+        "order_headers": ids.selectExpr("id AS order_id", "id AS customer_id"),
+        "order_items": ids.selectExpr("id AS order_id", "id AS product_id", "id AS seller_id"),
+        "customers": ids.selectExpr("id AS customer_id"),
+    }
+    got = {r["check"]: r["passed"] for r in validation.check_row_counts(MarketTables.from_frames(spark, frames)).collect()}
+    assert got == {"row_counts": passes}
