@@ -177,11 +177,15 @@ def merge_order_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
     Idempotent: the latest update decides every changed column, so replaying
     the feed, or part of it, on the result changes nothing.
     """
-    base = orders.select(*[c for c in UPSERT_COLUMNS if c != "status_updated_at"]).distinct()
+    # A merged table carries status_updated_at already; a raw order table does not.
     if "status_updated_at" in orders.columns:
         base = orders.select(*UPSERT_COLUMNS).distinct()
     else:
-        base = base.withColumn("status_updated_at", F.lit(None).cast("timestamp_ntz"))
+        base = (
+            orders.select(*UPSERT_COLUMNS[:-1])
+            .distinct()
+            .withColumn("status_updated_at", F.lit(None).cast("timestamp_ntz"))
+        )
     lu = latest_updates(updates).select(F.col("order_id").alias("__id"), "latest")
     j = base.join(lu, base["order_id"] == lu["__id"], "full_outer")
     has = F.col("latest").isNotNull()
