@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.operators.joins import left_flag_join
+from marketlens.session import materialize
 from marketlens.sources.files import publish_folder
 from marketlens.sources.tables import SCHEMAS, MarketTables
 
@@ -122,15 +123,16 @@ def label_order_items(t: MarketTables) -> DataFrame:
 def quarantine_order_items(t: MarketTables, output_root: str | None = None) -> DataFrame:
     """Quarantined order lines with their reason; optionally publish clean and quarantined tables.
 
-    With ``output_root`` the labelled lines are checkpointed once and written
-    to ``clean_order_items`` and ``quarantined_order_items``; the returned
-    frame then reads the published quarantine table.
+    With ``output_root`` the labelled lines are written once to the checkpoint
+    folder, then split and published to ``clean_order_items`` and
+    ``quarantined_order_items``; the returned frame reads the published
+    quarantine table.
     """
     labelled = label_order_items(t)
     if output_root is None:
         return labelled.where(F.col("reason").isNotNull())
     spark = t.spark
-    labelled = labelled.checkpoint()
+    labelled = materialize(labelled, "labelled_order_items")
     clean = labelled.where(F.col("reason").isNull()).drop("reason")
     bad = labelled.where(F.col("reason").isNotNull())
     publish_folder(clean.write, spark, f"{output_root}/clean_order_items", "parquet")

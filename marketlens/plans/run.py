@@ -12,9 +12,9 @@ One Spark application runs the whole report:
    is staged completely and then renamed into place, so a failed run leaves the
    previous outputs and a restarted run replaces them whole.
 
-The scorecard and ABC results feed two outputs each; they are checkpointed
-into the shared checkpoint folder, which also cuts their lineage so a lost
-executor does not recompute the analyses from the raw tables.
+The scorecard and ABC results feed two outputs each; they are written once
+to the shared checkpoint folder and read back, which also cuts their lineage
+so a lost executor does not recompute the analyses from the raw tables.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from marketlens.plans.delivery import delivery_corridors
 from marketlens.plans.reports import state_chart_data, summary_report
 from marketlens.plans.scorecard import seller_scorecard
 from marketlens.plans.validation import validate
-from marketlens.session import checkpoint_root
+from marketlens.session import checkpoint_root, materialize
 from marketlens.sources.files import write_chart_json, write_detail_parquet, write_summary_csv
 from marketlens.sources.tables import MarketTables
 
@@ -61,12 +61,12 @@ def run_report(
     checkpoint_root(spark)  # fail early when no shared checkpoint folder is configured
     checks = validate(t, halt_on_failure=halt_on_failure, **validation_options)
 
-    scorecard = seller_scorecard(t, seller_state, start_date, end_date).checkpoint()
-    abc = abc_classification(t, start_date, end_date).checkpoint()
+    scorecard = materialize(seller_scorecard(t, seller_state, start_date, end_date), "report_scorecard")
+    abc = materialize(abc_classification(t, start_date, end_date), "report_abc")
     cohorts = cohort_retention(t, start_date, end_date)
     corridors = delivery_corridors(t, seller_state, start_date, end_date)
 
-    summary = summary_report(scorecard, abc, cohorts).checkpoint()
+    summary = materialize(summary_report(scorecard, abc, cohorts), "report_summary")
     chart = state_chart_data(scorecard)
 
     out = output_dir.rstrip("/")
