@@ -226,3 +226,10 @@ def test_row_count_minimum_is_inclusive(spark, n, passes):
     }
     got = {r["check"]: r["passed"] for r in validation.check_row_counts(MarketTables.from_frames(spark, frames)).collect()}
     assert got == {"row_counts": passes}
+
+
+def test_future_purchases_only_warn(t):
+    row = validation.check_date_range(t, today=dt.date(2018, 1, 15)).collect()[0]
+    assert row["passed"] is True and "warning" in row["detail"]
+    early = validation.check_date_range(t, earliest=dt.date(2018, 1, 2), today=dt.date(2020, 1, 1)).collect()[0]
+    assert early["passed"] is False
