@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 NULL_SALT_BUCKETS = 1024
 
 
-def spread_key(key: Column, salt_source: list[Column], buckets: int = NULL_SALT_BUCKETS) -> Column:
+def spread_key(key: Column, key_type, salt_source: list[Column], buckets: int = NULL_SALT_BUCKETS) -> Column:
     """A join key that spreads NULL keys over ``buckets`` values instead of one partition.
 
     Returns ``struct(key is NULL, coalesce(key, salt))``. Parents are keyed with
@@ -16,12 +16,12 @@ def spread_key(key: Column, salt_source: list[Column], buckets: int = NULL_SALT_
     exactly like a plain NULL key — but NULL rows no longer hash to a single
     shuffle partition.
     """
-    salt = F.pmod(F.xxhash64(*salt_source), F.lit(buckets))
-    return F.struct(key.isNull().alias("missing"), F.coalesce(key.cast("bigint"), salt).alias("k"))
+    salt = F.pmod(F.xxhash64(*salt_source), F.lit(buckets)).cast(key_type)
+    return F.struct(key.isNull().alias("missing"), F.coalesce(key, salt).alias("k"))
 
 
 def parent_key(key: Column) -> Column:
-    return F.struct(F.lit(False).alias("missing"), key.cast("bigint").alias("k"))
+    return F.struct(F.lit(False).alias("missing"), key.alias("k"))
 
 
 def left_flag_join(df: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
@@ -31,8 +31,11 @@ def left_flag_join(df: DataFrame, parents: DataFrame, key: str, flag: str) -> Da
     spread by a salt so they do not pile into one task.
     """
     salt_cols = [F.col(c) for c in df.columns]
-    left = df.withColumn("__jk", spread_key(F.col(key), salt_cols))
-    right = parents.select(parent_key(F.col(key)).alias("__jk")).distinct().withColumn(flag, F.lit(True))
+    key_type = df.schema[key].dataType
+    left = df.withColumn("__jk", spread_key(F.col(key), key_type, salt_cols))
+    right = (
+        parents.select(parent_key(F.col(key).cast(key_type)).alias("__jk")).distinct().withColumn(flag, F.lit(True))
+    )
     return left.join(right, "__jk", "left").drop("__jk").fillna({flag: False})
 
 
@@ -43,6 +46,7 @@ def left_lookup(df: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     are spread over salted join keys instead of hashing to one partition.
     """
     salt_cols = [F.col(c) for c in df.columns]
-    left = df.withColumn("__jk", spread_key(F.col(key), salt_cols))
-    right = lookup.withColumn("__jk", parent_key(F.col(key))).drop(key)
+    key_type = df.schema[key].dataType
+    left = df.withColumn("__jk", spread_key(F.col(key), key_type, salt_cols))
+    right = lookup.withColumn("__jk", parent_key(F.col(key).cast(key_type))).drop(key)
     return left.join(right, "__jk", "left").drop("__jk")
