@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from marketlens.functions.dates import day_diff, month_start
 from marketlens.functions.numeric import percent, round_half_away
 from marketlens.operators.filters import filter_purchase_dates, filter_seller_state, is_measurable_delivery
+from marketlens.operators.joins import left_lookup
+from marketlens.plans.sales import _english_categories
 from marketlens.sources.tables import MarketTables
 
 CORRIDOR_COLUMNS = [
@@ -178,3 +180,31 @@ def corridor_monthly_on_time(t: MarketTables) -> DataFrame:
         round_half_away(percent(F.col("on_time"), F.col("n")), 2).alias("on_time_rate_pct"),
         F.try_divide(F.col("s").cast("double"), F.col("c").cast("double")).alias("avg_days_early_late"),
     )
+
+
+def corridor_lateness_by_category(t: MarketTables) -> DataFrame:
+    """Late-delivery share per corridor and English product category.
+
+    Deliveries are the joined lines of :func:`delivery_corridors`; a line is
+    late when it arrived after its estimated calendar day. Lines are reduced
+    to (seller, buyer state, category) with map-side combine before the
+    sellers join, so a hot seller or category is pre-combined.
+    """
+    orders = measurable_orders(t)
+    lines = t.order_items.select("order_id", "seller_id", "product_id").where(F.col("seller_id").isNotNull())
+    joined = left_lookup(orders.join(lines, "order_id", "inner"), _english_categories(t), "product_id")
+    per_seller = joined.groupBy("seller_id", "customer_state", "category").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("days_early_late") < 0).alias("late")
+    )
+    g = (
+        per_seller.join(t.sellers.select("seller_id", "seller_state"), "seller_id", "inner")
+        .groupBy("seller_state", "customer_state", "category")
+        .agg(F.sum("n").alias("n"), F.sum("late").alias("late"))
+    )
+    return g.select(
+        F.concat(F.col("seller_state"), F.lit(" → "), F.col("customer_state")).alias("corridor"),
+        "category",
+        F.col("n").cast("bigint").alias("deliveries"),
+        F.col("late").cast("bigint").alias("late_deliveries"),
+        round_half_away(percent(F.col("late"), F.col("n")), 2).alias("late_rate_pct"),
+    )

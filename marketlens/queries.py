@@ -334,3 +334,7 @@ def category_demand_forecast(spark: SparkSession, location: str) -> DataFrame:
 
 def order_anomalies(spark: SparkSession, location: str) -> DataFrame:
     return quality.order_anomalies(_t(spark, location))
+
+
+def corridor_lateness_by_category(spark: SparkSession, location: str) -> DataFrame:
+    return delivery.corridor_lateness_by_category(_t(spark, location))
