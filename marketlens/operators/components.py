@@ -1,23 +1,14 @@
-"""Connected components over group memberships: hooking and pointer jumping on DataFrames.
-
-Input: a membership table (node, group). Two nodes are connected when they
-share a group, transitively. Every node carries a label, a node id of its own
-component (initially itself). Each round:
-
-1. every group takes the smallest label among its members (a combinable
-   ``min`` aggregation, so a group holding a third of all nodes is reduced on
-   the map side);
-2. hooking: each member, and the node its label names, take that group
-   minimum if it is smaller — so whole trees of labels move at once, not
-   one hop of the membership graph per round;
-3. pointer jumping: each node takes the label of its label's node, twice,
-   halving the remaining label chains.
-
-On convergence every node carries the smallest node id of its component. The
-number of rounds grows with the logarithm of the component size rather than
-with its diameter. Each round's labels are written to the shared checkpoint
-folder and read back, so lineage stays one round deep and a lost executor
-rereads the previous round instead of recomputing them all.
+"""Connected components by alternating star contractions on DataFrames.
+
+Links are kept as (node, lower node). Each round points every node's neighbours at the
+smallest node around it, first the larger neighbours, then the smaller ones. Components
+become stars around their smallest node after a number of rounds that grows with the
+logarithm of their size, and the number of links never grows.
+
+The smallest neighbours are written before they are joined back, so the join has two plain
+inputs and adaptive execution can split a node that holds a third of all links. Each round's
+links are written to the shared checkpoint folder: lineage stays one round deep, and a lost
+executor rereads files instead of recomputing earlier rounds.
 """
 
 from __future__ import annotations
@@ -27,49 +18,60 @@ from pyspark.sql import functions as F
 
 from marketlens.session import materialize
 
-JUMPS_PER_ROUND = 2
 
+def _larger_to_lowest(links: DataFrame) -> DataFrame:
+    around = links.unionByName(links.select(F.col("lower").alias("node"), F.col("node").alias("lower")))
+    lowest = materialize(around.groupBy("node").agg(F.min("lower").alias("least")), "component_lowest")
+    lowest = lowest.select(F.col("node").alias("lower"), F.least("node", "least").alias("least"))
+    return links.join(lowest, "lower").select("node", F.col("least").alias("lower")).distinct()
 
-def _jump(labels: DataFrame) -> DataFrame:
-    hop = labels.select(F.col("node").alias("__via"), F.col("label").alias("__hop"))
-    return labels.join(hop, labels["label"] == hop["__via"], "left").select(
-        "node", F.least(F.col("label"), F.coalesce(F.col("__hop"), F.col("label"))).alias("label")
-    )
+
+def _smaller_to_lowest(links: DataFrame) -> DataFrame:
+    lowest = materialize(links.groupBy("node").agg(F.min("lower").alias("least")), "component_lowest")
+    moved = links.join(lowest, "node").select(F.col("lower").alias("node"), F.col("least").alias("lower"))
+    kept = lowest.select("node", F.col("least").alias("lower"))
+    return moved.where(F.col("node") != F.col("lower")).unionByName(kept).distinct()
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "lower"))).first())
 
 
-def connected_components(memberships: DataFrame, node: str, group: str, max_rounds: int = 64) -> DataFrame:
-    """Return (node, label): label = smallest node id of the node's component.
+def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """Return (node, label) for every node that has a link to another one.
 
-    Nodes without a membership row are not returned. Raises if the labels do
-    not settle within ``max_rounds``.
+    ``links`` holds one link per row in columns ``a`` and ``b``, in any order and with any
+    repetition; rows with a NULL end are ignored. ``label`` is the smallest node of the component.
     """
-    edges = materialize(
-        memberships.select(F.col(node).alias("node"), F.col(group).alias("grp"))
-        .where(F.col("node").isNotNull() & F.col("grp").isNotNull())
+    now = materialize(
+        links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("lower"))
+        .where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
         .distinct(),
-        "component_edges",
+        "component_links",
+    )
+    before, seen = None, _fingerprint(now)
+    while seen != before and seen[0]:
+        larger = materialize(_larger_to_lowest(now), "component_links")
+        now = materialize(_smaller_to_lowest(larger), "component_links")
+        before, seen = seen, _fingerprint(now)
+    roots = now.select(F.col("lower").alias("node"), F.col("lower").alias("label")).distinct()
+    return now.select("node", F.col("lower").alias("label")).unionByName(roots)
+
+
+def connected_components(memberships: DataFrame, node: str, group: str) -> DataFrame:
+    """Return (node, label): nodes that share a group, directly or through others, share a label.
+
+    ``label`` is the smallest node of the component. Nodes with only NULL groups are not returned.
+    """
+    members = materialize(
+        memberships.select(F.col(node).alias("member"), F.col(group).alias("grp")).dropna().distinct(),
+        "component_members",
+    )
+    first = materialize(members.groupBy("grp").agg(F.min("member").alias("first")), "component_groups")
+    labels = linked_components(members.join(first, "grp"), "member", "first")
+    return (
+        members.select(F.col("member").alias("node"))
+        .distinct()
+        .join(labels, "node", "left")
+        .select(F.col("node").alias(node), F.coalesce("label", "node").alias("label"))
     )
-    labels = materialize(edges.groupBy("node").agg(F.min("node").alias("label")), "component_labels")
-    for _ in range(max_rounds):
-        member = edges.join(labels, "node")
-        group_min = member.groupBy("grp").agg(F.min("label").alias("gmin"))
-        hooked = member.join(group_min, "grp")
-        candidates = (
-            hooked.select("node", F.col("gmin").alias("cand"))
-            .unionByName(hooked.select(F.col("label").alias("node"), F.col("gmin").alias("cand")))
-            .unionByName(labels.select("node", F.col("label").alias("cand")))
-        )
-        new = materialize(candidates.groupBy("node").agg(F.min("cand").alias("label")), "component_hooked")
-        for _ in range(JUMPS_PER_ROUND):
-            new = _jump(new)
-        old = labels.select(F.col("node").alias("__old_node"), F.col("label").alias("__old"))
-        new = materialize(
-            new.join(old, new["node"] == old["__old_node"], "left").select(
-                "node", "label", (F.col("label") < F.col("__old")).alias("changed")
-            ),
-            "component_labels",
-        )
-        labels = new.select("node", "label")
-        if new.where(F.col("changed")).limit(1).count() == 0:
-            return labels.select(F.col("node").alias(node), "label")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
