@@ -207,7 +207,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
     pairs = proposed(nodes, every=False)
     ends = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    texts = materialize(docs.join(ends, "doc_id").dropDuplicates(["doc_id"]), "dedup_texts")
+    # the ids grow with the documents: join them by key at every size, never by sending them to all tasks
+    texts = materialize(docs.join(ends.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "dedup_texts")
     links = materialize(_links(pairs, texts, shingle, percent), "dedup_links")
     labels = linked_components(links, "a", "b").withColumnRenamed("node", "doc_id")
     # pairs that the first links left apart
