@@ -19,8 +19,12 @@ from marketlens.session import materialize
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but for the rejected ids; rows without an id stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` but for the rejected ids; rows without an id stay.
+
+    The ids grow with the documents, so they are joined by key at every size.
+    """
+    ids = rejected.select("doc_id").distinct().hint("merge")
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
