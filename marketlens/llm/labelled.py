@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 #: Most examples of each label that a model learns from.
 PER_LABEL = 1500
+#: The driver reads the sample in smaller slices than tasks read theirs, as it has to hold the sample too.
+SAMPLE_SLICE = 256 << 10
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

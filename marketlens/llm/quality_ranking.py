@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.labelled import PER_LABEL, examples, sigmoid
+from marketlens.llm.labelled import PER_LABEL, SAMPLE_SLICE, examples, sigmoid
 from marketlens.llm.measures import measure
 from marketlens.llm.words import Texts, text_slices
 
@@ -68,7 +68,7 @@ def learn_ranking(docs: DataFrame, labels: DataFrame, label: str = "quality", pe
     width = len(_features(next(text_slices(pa.array(["a"]))))[0])
     if len(set(y.tolist())) < 2:
         return Ranking(np.zeros(width), np.ones(width), np.zeros(width), -1.0)
-    x = np.concatenate([_features(t) for t in text_slices(pa.array(texts, pa.string()))])
+    x = np.concatenate([_features(t) for t in text_slices(pa.array(texts, pa.string()), SAMPLE_SLICE)])
     model = Ranking(x.mean(axis=0), np.maximum(x.std(axis=0), 1e-3), np.zeros(width), 0.0)
     z = np.clip((x - model.centre) / model.scale, -8, 8)
     random = np.random.default_rng(11)

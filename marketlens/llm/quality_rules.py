@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.labelled import PER_LABEL, calibration, examples, sigmoid
+from marketlens.llm.labelled import PER_LABEL, SAMPLE_SLICE, calibration, examples, sigmoid
 from marketlens.llm.measures import measure
 from marketlens.llm.words import Texts, text_slices, windows
 
@@ -62,7 +62,7 @@ def _ngrams(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def _vectors(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     """Each text's n-gram indices and values, as the model weighs them."""
     out = []
-    for part in text_slices(pa.array(texts, pa.string())):
+    for part in text_slices(pa.array(texts, pa.string()), SAMPLE_SLICE):
         kinds = list(_ngrams(part))
         for i in range(len(part)):
             index, value = [], []
@@ -70,7 +70,7 @@ def _vectors(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
                 own, count = np.unique(gram[bounds[i, 0] : bounds[i, 1]], return_counts=True)
                 index.append(own)
                 value.append(count / np.sqrt(max(1, count.sum())))
-            out.append((np.concatenate(index), np.concatenate(value)))
+            out.append((np.concatenate(index).astype(np.int32), np.concatenate(value).astype(np.float32)))
     return out
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.labelled import PER_LABEL, calibration, examples, sigmoid
+from marketlens.llm.labelled import PER_LABEL, SAMPLE_SLICE, calibration, examples, sigmoid
 from marketlens.llm.words import NO_LETTER, Texts, text_slices
 
 NEIGHBOURS = 15
@@ -138,7 +138,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", per
     index.none = float((votes * y).sum() / votes.sum()) if len(y) else 0.0
     if len(set(y.tolist())) < 2:
         return index
-    counts = [c for part in text_slices(pa.array(texts, pa.string())) for c in _word_counts(part)]
+    counts = [c for part in text_slices(pa.array(texts, pa.string()), SAMPLE_SLICE) for c in _word_counts(part)]
     words = _chosen_words(counts, y)
     if not len(words):
         return index

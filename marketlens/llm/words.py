@@ -72,7 +72,7 @@ class Texts:
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each byte range."""
         if len(_powers[0]) <= len(self.data):
-            size = max(len(self.data) + 1, SLICE_BYTES * 2)
+            size = len(self.data) * 5 // 4 + 1024
             for i, base in enumerate((_BASE, _INVERSE)):
                 _powers[i] = np.full(size, base, np.uint64)
                 _powers[i][0] = 1
