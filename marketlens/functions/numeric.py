@@ -41,17 +41,3 @@ def fixed_point_units(c: Column, digits: int) -> Column:
     """A value already rounded to ``digits`` places as an exact integer count of 10^-digits units."""
     return F.round(c.cast("double") * F.lit(10.0**digits), 0).cast("long")
 
-
-def half_even_mean(unit_sum: Column, count: Column, digits: int) -> Column:
-    """Exact mean of fixed-point values, rounded half to even to ``digits`` places, as a double.
-
-    ``unit_sum`` is Σ ``fixed_point_units`` and ``count`` the number of values.
-    Integer floor division and remainder decide the rounding, so a mean that
-    lies exactly half-way (e.g. 163.335) goes to the even neighbour whatever
-    order the values were summed in. NULL when ``count`` is 0.
-    """
-    r = F.pmod(unit_sum, count)
-    # (s - r) is an exact multiple of count; dividing as decimals keeps it exact.
-    q = ((unit_sum - r).cast("decimal(38,0)") / count.cast("decimal(38,0)")).cast("long")
-    up = F.when(r * 2 > count, 1).when((r * 2 == count) & (F.pmod(q, F.lit(2)) == 1), 1).otherwise(0)
-    return F.when(count > 0, (q + up).cast("double") / F.lit(10.0**digits))

@@ -38,5 +38,5 @@ def strip_accents(text: Column) -> Column:
 
 
 def collapse_spaces(text: Column) -> Column:
-    """Trim and turn every inner run of white space into one space."""
-    return F.trim(F.regexp_replace(text, r"\s+", " "))
+    """Trim and turn every inner run of white space, Unicode's included, into one space."""
+    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))

@@ -27,10 +27,6 @@ from pyspark.sql import functions as F
 
 NULL_BUCKET = -(2**31)
 
-# Up to this many input rows, a rank or running total runs as one plain window
-# (the rows then fit one task comfortably); beyond it, the bucketed form is used.
-# The count is cheap because callers pass materialized, one-row-per-entity tables.
-SINGLE_TASK_LIMIT = 200_000
 
 
 def log_bucket(value: Column) -> Column:
@@ -76,16 +72,12 @@ def global_dense_rank(
     descending: bool = True,
     partition_by: Iterable[str] = (),
     bucket=log_bucket,
-    single_task_limit: int = SINGLE_TASK_LIMIT,
 ) -> DataFrame:
     """Add ``out`` = dense rank of ``value`` over all rows (or within ``partition_by``).
 
     Rank 1 is the highest value when ``descending``. Equal values share a rank.
     """
     keys = list(partition_by)
-    if single_task_limit and df.count() <= single_task_limit:
-        w = Window.partitionBy(*keys).orderBy(_order(value, descending))
-        return df.withColumn(out, F.dense_rank().over(w).cast("bigint"))
     values = _bucketed(df.select(*keys, value).distinct(), value, keys, bucket)
     # NULL sorts last: put its bucket after every numeric bucket in rank order.
     order_bucket = F.when(F.col("__bucket") == NULL_BUCKET, F.lit(None)).otherwise(F.col("__bucket"))
@@ -114,7 +106,6 @@ def global_running_total(
     descending: bool = True,
     partition_by: Iterable[str] = (),
     bucket=log_bucket,
-    single_task_limit: int = SINGLE_TASK_LIMIT,
 ) -> DataFrame:
     """Add ``out`` = Σ ``amount`` over rows whose ``value`` ranks at or before this row's.
 
@@ -124,12 +115,6 @@ def global_running_total(
     decimal money stays exact.
     """
     keys = list(partition_by)
-    if single_task_limit and df.count() <= single_task_limit:
-        w = Window.partitionBy(*keys).orderBy(_order(value, descending))
-        out_df = df.withColumn(out, F.sum(amount).over(w))
-        if total_out:
-            out_df = out_df.withColumn(total_out, F.sum(amount).over(Window.partitionBy(*keys)))
-        return out_df
     sums = df.groupBy(*keys, value).agg(F.sum(amount).alias("__s"))
     values = _bucketed(sums, value, keys, bucket)
     order_bucket = F.when(F.col("__bucket") == NULL_BUCKET, F.lit(None)).otherwise(F.col("__bucket"))

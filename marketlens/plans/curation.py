@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from marketlens.operators.joins import left_flag_join
 from marketlens.session import materialize
-from marketlens.sources.files import publish_folder
+from marketlens.sources.files import publish_folder, publish_set
 from marketlens.sources.tables import SCHEMAS, MarketTables
 
 RAW_TABLES = tuple(SCHEMAS)
@@ -67,34 +67,30 @@ def _counts_frame(spark, rows: list[tuple], schema: str) -> DataFrame:
 def ingest_raw_tables(t: MarketTables, output_root: str, tables=RAW_TABLES) -> DataFrame:
     """Read each raw table under its declared schema and publish it as a curated table.
 
-    Every schema is checked before anything is written, so one bad file fails
-    the whole job and leaves all earlier curated versions in place. Rows are
-    neither dropped nor altered. Returns (table_name, rows_read, rows_written).
+    Every schema is checked before anything is written, and all tables are
+    published together, so a failure leaves the earlier set in place. Open the
+    newest set with ``load_tables(spark, output_root)``. Rows are neither dropped
+    nor altered. Returns (table_name, rows_read, rows_written).
     """
     spark = t.spark
     conformed = {name: conform(t[name], name) for name in tables}
-    rows = []
-    for name, df in conformed.items():
-        version = publish_folder(df.write, spark, f"{output_root}/{name}", "parquet")
-        written = spark.read.parquet(version).count()
-        rows.append((name, df.count(), written))
+    version = publish_set(conformed, spark, output_root)
+    rows = [(name, df.count(), spark.read.parquet(f"{version}/{name}.parquet").count()) for name, df in conformed.items()]
     return _counts_frame(spark, rows, "table_name string, rows_read bigint, rows_written bigint")
 
 
 def dedup_raw_tables(t: MarketTables, output_root: str, tables=RAW_TABLES) -> DataFrame:
-    """Keep each exact repeated row once (NULL equals NULL) and publish the result per table.
+    """Keep each exact repeated row once (NULL equals NULL) and publish all results together.
 
     ``distinct`` is a hash aggregate with map-side combine, so even a row
     repeated a huge number of times collapses before the shuffle.
     Returns (table_name, rows_in, rows_out, removed).
     """
     spark = t.spark
+    version = publish_set({name: t[name].distinct() for name in tables}, spark, output_root)
     rows = []
     for name in tables:
-        df = t[name]
-        version = publish_folder(df.distinct().write, spark, f"{output_root}/{name}", "parquet")
-        n_in = df.count()
-        n_out = spark.read.parquet(version).count()
+        n_in, n_out = t[name].count(), spark.read.parquet(f"{version}/{name}.parquet").count()
         rows.append((name, n_in, n_out, n_in - n_out))
     return _counts_frame(spark, rows, "table_name string, rows_in bigint, rows_out bigint, removed bigint")
 
@@ -171,26 +167,31 @@ UPSERT_COLUMNS = [
     "order_estimated_delivery_date",
     "status_updated_at",
 ]
+#: Kept in the merged table to tell later updates of the same instant from earlier ones.
+LAST_UPDATE = "status_update_id"
 
 
 def merge_order_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """Apply the status feed to the order table (matched rows updated, new orders inserted).
 
-    Idempotent: the latest update decides every changed column, so replaying
-    the feed, or part of it, on the result changes nothing.
+    The result remembers the time and id of each order's last update, and only a later
+    one is applied, so replaying the feed, or an older part of it, changes nothing.
     """
     # A merged table carries status_updated_at already; a raw order table does not.
     if "status_updated_at" in orders.columns:
-        base = orders.select(*UPSERT_COLUMNS).distinct()
+        base = orders if LAST_UPDATE in orders.columns else orders.withColumn(LAST_UPDATE, F.lit(2**63 - 1))
+        base = base.select(*UPSERT_COLUMNS, LAST_UPDATE).distinct()
     else:
         base = (
             orders.select(*UPSERT_COLUMNS[:-1])
             .distinct()
             .withColumn("status_updated_at", F.lit(None).cast("timestamp_ntz"))
+            .withColumn(LAST_UPDATE, F.lit(None).cast("bigint"))
         )
     lu = latest_updates(updates).select(F.col("order_id").alias("__id"), "latest")
     j = base.join(lu, base["order_id"] == lu["__id"], "full_outer")
-    has = F.col("latest").isNotNull()
+    known, new = F.struct("status_updated_at", LAST_UPDATE), F.struct("latest.status_timestamp", "latest.update_id")
+    has = F.col("latest").isNotNull() & (F.col("status_updated_at").isNull() | (new > known))
     delivered_now = has & (F.col("latest.order_status") == "delivered")
     return j.select(
         F.coalesce(F.col("order_id"), F.col("__id")).alias("order_id"),
@@ -204,6 +205,7 @@ def merge_order_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
         .otherwise(F.col("order_estimated_delivery_date"))
         .alias("order_estimated_delivery_date"),
         F.when(has, F.col("latest.status_timestamp")).otherwise(F.col("status_updated_at")).alias("status_updated_at"),
+        F.when(has, F.col("latest.update_id")).otherwise(F.col(LAST_UPDATE)).alias(LAST_UPDATE),
     )
 
 
@@ -216,10 +218,10 @@ def order_status_upsert(t: MarketTables, output_root: str | None = None, base: D
     """
     merged = merge_order_updates(t.orders if base is None else base, t.order_updates)
     if output_root is None:
-        return merged
+        return merged.select(UPSERT_COLUMNS)
     spark = t.spark
     version = publish_folder(merged.write, spark, f"{output_root}/orders_current", "parquet")
-    return spark.read.parquet(version)
+    return spark.read.parquet(version).select(UPSERT_COLUMNS)
 
 
 # Tables keyed by order: bucketed by order_id so their joins need no shuffle.

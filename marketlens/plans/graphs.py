@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.text import collapse_spaces, strip_accents
 from marketlens.operators.components import connected_components
+from marketlens.session import materialize
 from marketlens.sources.tables import MarketTables
 
 
@@ -31,7 +32,8 @@ def seller_buyer_components(t: MarketTables) -> DataFrame:
         .groupBy("label")
         .agg(F.count(F.lit(1)).cast("bigint").alias("component_persons"))
     )
-    return labels.join(sizes_sellers, "label").join(persons, "label").select(
+    sizes = materialize(sizes_sellers.join(persons, "label"), "component_sizes")
+    return materialize(labels, "seller_labels").join(sizes, "label").select(
         "seller_id", F.col("label").alias("component_id"), "component_sellers", "component_persons"
     )
 
@@ -42,33 +44,37 @@ def normalized_city(city):
 
 
 def normalized_prefix(prefix):
-    """Postcode prefix left-padded with zeros to five digits."""
-    return F.lpad(F.trim(prefix), 5, "0")
+    """Postcode prefix left-padded with zeros to five digits; a longer one stays as it is."""
+    trimmed = F.trim(prefix)
+    return F.lpad(trimmed, F.greatest(F.length(trimmed), F.lit(5)), "0")
 
 
 def customer_identity_resolution(t: MarketTables) -> DataFrame:
     """Buyer records resolved into identities linked by person id or normalised postcode and city.
 
     Returns customer_id, identity_id (smallest customer_id of the identity) and
-    identity_size (records in it). City texts are normalised once per distinct
-    text (far fewer than records) and joined back.
+    identity_size (records in it). Persons are linked, not
+    records: each person's distinct addresses are few, however often they buy.
     """
-    c = t.customers.select("customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city")
-    by_person = c.select("customer_id", F.concat(F.lit("p:"), F.col("customer_unique_id").cast("string")).alias("grp"))
-    cities = (
-        c.select(F.col("customer_city").alias("__city"))
-        .where(F.col("__city").isNotNull())
-        .distinct()
-        .withColumn("__norm_city", normalized_city(F.col("__city")))
+    person = F.coalesce(
+        F.concat(F.lit("p:"), F.col("customer_unique_id").cast("string")), F.concat(F.lit("c:"), F.col("customer_id").cast("string"))
     )
-    addressed = c.where(F.col("customer_zip_code_prefix").isNotNull() & F.col("customer_city").isNotNull())
-    addressed = addressed.join(cities, addressed["customer_city"] == cities["__city"], "inner")
+    records = t.customers.select("customer_id", person.alias("person"), "customer_zip_code_prefix", "customer_city")
+    places = records.select("person", "customer_zip_code_prefix", "customer_city").dropna().distinct()
     address = F.concat(
-        F.lit("a:"), normalized_prefix(F.col("customer_zip_code_prefix")), F.lit("|"), F.col("__norm_city")
+        normalized_prefix(F.col("customer_zip_code_prefix")), F.lit("|"), normalized_city(F.col("customer_city"))
+    )
+    labels = connected_components(places.select("person", address.alias("address")), "person", "address")
+    labelled = materialize(
+        records.select("customer_id", "person")
+        .join(materialize(labels, "person_labels"), "person", "left")
+        .select("customer_id", F.coalesce("label", "person").alias("label")),
+        "labelled_buyers",
+    )
+    identities = labelled.groupBy("label").agg(
+        F.min("customer_id").alias("identity_id"), F.count(F.lit(1)).cast("bigint").alias("identity_size")
     )
-    by_address = addressed.select("customer_id", address.alias("grp"))
-    labels = connected_components(by_person.unionByName(by_address), "customer_id", "grp")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("identity_size"))
-    return labels.join(sizes, "label").select(
-        "customer_id", F.col("label").alias("identity_id"), "identity_size"
+    # written first, so that the join has two plain inputs and a large identity can be split
+    return labelled.join(materialize(identities, "buyer_identities"), "label").select(
+        "customer_id", "identity_id", "identity_size"
     )

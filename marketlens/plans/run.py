@@ -8,9 +8,9 @@ One Spark application runs the whole report:
    follows the per-state rules, ABC and cohorts follow the date window only;
 3. the state summary and chart data;
 4. publication: the summary as one CSV file with a header, the ABC detail as a
-   Parquet version folder, the chart data as one JSON-lines file. Each output
-   is staged completely and then renamed into place, so a failed run leaves the
-   previous outputs and a restarted run replaces them whole.
+   Parquet folder, the chart data as one JSON-lines file. They are staged in one
+   folder that becomes the newest version at once, so no reader sees files of two
+   runs, and a failed run leaves the previous version.
 
 The scorecard and ABC results feed two outputs each; they are written once
 to the shared checkpoint folder and read back, which also cuts their lineage
@@ -31,7 +31,7 @@ from marketlens.plans.reports import state_chart_data, summary_report
 from marketlens.plans.scorecard import seller_scorecard
 from marketlens.plans.validation import validate
 from marketlens.session import checkpoint_root, materialize
-from marketlens.sources.files import write_chart_json, write_detail_parquet, write_summary_csv
+from marketlens.sources.files import publish_version, write_chart_json, write_detail_parquet, write_summary_csv
 from marketlens.sources.tables import MarketTables
 
 
@@ -64,13 +64,16 @@ def run_report(
     scorecard = materialize(seller_scorecard(t, seller_state, start_date, end_date), "report_scorecard")
     abc = materialize(abc_classification(t, start_date, end_date), "report_abc")
     cohorts = cohort_retention(t, start_date, end_date)
-    corridors = delivery_corridors(t, seller_state, start_date, end_date)
-
+    corridors = materialize(delivery_corridors(t, seller_state, start_date, end_date), "report_corridors")
     summary = materialize(summary_report(scorecard, abc, cohorts), "report_summary")
     chart = state_chart_data(scorecard)
 
-    out = output_dir.rstrip("/")
-    summary_path = write_summary_csv(summary, f"{out}/summary.csv")
-    detail_path = write_detail_parquet(abc, f"{out}/abc_detail")
-    chart_path = write_chart_json(chart, f"{out}/state_chart.json")
-    return ReportResult(summary, corridors, checks, summary_path, detail_path, chart_path)
+    def write(folder: str) -> None:
+        write_summary_csv(summary, f"{folder}/summary.csv")
+        write_detail_parquet(abc, f"{folder}/abc_detail.parquet")
+        write_chart_json(chart, f"{folder}/state_chart.json")
+
+    version = publish_version(spark, output_dir.rstrip("/"), write)
+    return ReportResult(
+        summary, corridors, checks, f"{version}/summary.csv", f"{version}/abc_detail.parquet", f"{version}/state_chart.json"
+    )

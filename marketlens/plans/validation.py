@@ -84,6 +84,9 @@ def check_key_columns_not_null(t: MarketTables, keys=KEY_COLUMNS) -> DataFrame:
     )
 
 
+FUTURE_PURCHASES = "warning: purchases after today"
+
+
 def check_date_range(
     t: MarketTables, earliest: dt.date = EARLIEST_PURCHASE, today: dt.date | None = None
 ) -> DataFrame:
@@ -107,7 +110,7 @@ def check_date_range(
         .otherwise(F.concat(F.lit("purchases from "), F.col("lo").cast("string"), F.lit(" to "), F.col("hi").cast("string")))
     )
     detail = F.when(
-        F.to_date("hi") > today_col, F.concat(detail, F.lit("; warning: purchases after today"))
+        F.to_date("hi") > today_col, F.concat(detail, F.lit(f"; {FUTURE_PURCHASES}"))
     ).otherwise(detail)
     return agg.select(F.lit("date_range").alias("check"), passed.alias("passed"), detail.alias("detail"))
 
@@ -165,6 +168,9 @@ def validate(t: MarketTables, halt_on_failure: bool = False, **kwargs) -> dict[s
     failed = [r for r in rows if not r["passed"]]
     for r in failed:
         log.warning("validation check %s failed: %s", r["check"], r["detail"])
+    for r in rows:
+        if r["passed"] and FUTURE_PURCHASES in r["detail"]:
+            log.warning("validation check %s: %s", r["check"], r["detail"])
     if failed and halt_on_failure:
         raise ValidationError("validation failed: " + ", ".join(r["check"] for r in failed))
     return results

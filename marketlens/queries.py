@@ -299,14 +299,11 @@ def stream_seller_delivered_revenue(spark: SparkSession, location: str) -> DataF
     return feeds.stream_seller_delivered_revenue(_t(spark, location))
 
 
-# The whole report run with the example filters; files go under <output folder>/report.
+# The whole report run over all states and dates; files go under <output folder>/report.
 def marketplace_report_run(spark: SparkSession, location: str) -> DataFrame:
     result = run.run_report(
         _t(spark, location),
         output_root(spark) + "/report",
-        seller_state=EXAMPLE_STATE,
-        start_date=EXAMPLE_START,
-        end_date=EXAMPLE_END,
     )
     return result.summary
 

@@ -7,8 +7,8 @@ again:
 
 * single files (the summary CSV, the chart JSON) replace the previous file by an
   overwriting rename;
-* folder outputs (the Parquet detail) are published as a new version folder
-  followed by an atomic switch of the ``_LATEST`` pointer file.
+* folders, and sets of files or tables that belong together, are published as a
+  new version folder followed by an atomic switch of the ``_LATEST`` pointer file.
 
 Only the staging folders made by the current run are ever removed.
 """
@@ -16,6 +16,7 @@ Only the staging folders made by the current run are ever removed.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -102,14 +103,17 @@ def publish_file(df: DataFrame, path: str, fmt: str, **options) -> str:
     return path
 
 
-def publish_folder(writer: DataFrameWriter, spark: SparkSession, path: str, fmt: str) -> str:
-    """Write a folder output as a new version under ``path`` and point ``_LATEST`` at it."""
+def publish_version(spark: SparkSession, path: str, write: Callable[[str], object]) -> str:
+    """Let ``write`` fill a staging folder, make it a new version under ``path`` and point ``_LATEST`` at it.
+
+    Everything in the folder becomes current at once; a failure leaves the version before it.
+    """
     fs = _Fs(spark, path)
     fs.mkdirs(path)
     version = f"v-{uuid.uuid4().hex}"
     staging = f"{path}/_staging-{version}"
     try:
-        writer.format(fmt).save(staging)
+        write(staging)
         fs.rename_new(staging, f"{path}/{version}")
         pointer = f"{path}/_staging-{version}.pointer"
         fs.write_text(pointer, version)
@@ -121,6 +125,21 @@ def publish_folder(writer: DataFrameWriter, spark: SparkSession, path: str, fmt:
     return f"{path}/{version}"
 
 
+def publish_folder(writer: DataFrameWriter, spark: SparkSession, path: str, fmt: str) -> str:
+    """Write a folder output as a new version under ``path`` and point ``_LATEST`` at it."""
+    return publish_version(spark, path, writer.format(fmt).save)
+
+
+def publish_set(tables: Mapping[str, DataFrame], spark: SparkSession, path: str) -> str:
+    """Publish several tables together, as ``<name>.parquet`` in one new version under ``path``."""
+
+    def write(folder: str) -> None:
+        for name, df in tables.items():
+            df.write.parquet(f"{folder}/{name}.parquet")
+
+    return publish_version(spark, path, write)
+
+
 def latest_version(spark: SparkSession, path: str) -> str:
     """Folder of the most recently published version under ``path``."""
     fs = _Fs(spark, path)
@@ -142,8 +161,9 @@ def write_summary_csv(summary: DataFrame, path: str) -> str:
 
 
 def write_detail_parquet(detail: DataFrame, path: str) -> str:
-    """The ABC detail as a new Parquet version under ``path``."""
-    return publish_folder(detail.write, detail.sparkSession, path, "parquet")
+    """The ABC detail as a Parquet folder at ``path``, which must not exist yet."""
+    detail.write.parquet(path)
+    return path
 
 
 def write_chart_json(chart: DataFrame, path: str) -> str:

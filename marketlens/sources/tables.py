@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from marketlens.sources.files import has_version, latest_version
+
 ID = T.LongType()
 TS = T.TimestampNTZType()
 MONEY = T.DecimalType(12, 2)
@@ -248,12 +250,15 @@ class MarketTables:
 
 
 def load_tables(spark: SparkSession, location: str) -> MarketTables:
-    """Open the marketplace tables under ``location``; a missing folder is an error."""
+    """Open the marketplace tables under ``location``; a missing folder is an error.
+
+    ``location`` may also hold published sets of tables: then the newest set is opened.
+    """
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(location)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         raise FileNotFoundError(location)
-    return MarketTables(spark, location)
+    return MarketTables(spark, latest_version(spark, location) if has_version(spark, location) else location)
 
 
 def run_sql(t: MarketTables, sql: str, args: dict | None = None) -> DataFrame:

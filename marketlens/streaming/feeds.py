@@ -16,7 +16,7 @@ Distinct counts (orders per day, per hour) are kept exact by aggregating per
 from __future__ import annotations
 
 import hashlib
-import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,14 +31,16 @@ FEED = "order_updates"
 LATE_AFTER_SECONDS = 3600
 # Version of the checkpoint and state-table layout; a new layout starts new folders
 # instead of resuming from an incompatible checkpoint.
-STATE_LAYOUT = "v2"
+STATE_LAYOUT = "v3"
 
 
 def read_feed(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The change feed as a stream, under its declared schema.
 
-    ``<location>/order_updates.parquet`` may be a folder receiving new files or
-    a single file (then its folder is watched with a file-name filter).
+    ``<location>/order_updates.parquet`` may be a folder receiving new files or a
+    single file. A single file may be replaced by a longer export under the same name,
+    which a file stream would take for one it has read. So each export is copied under a name
+    of its own and the copies are watched; updates that exports share count once.
     """
     path = f"{location.rstrip('/')}/{FEED}.parquet"
     reader = spark.readStream.schema(SCHEMAS[FEED])
@@ -47,7 +49,15 @@ def read_feed(spark: SparkSession, location: str, max_files_per_trigger: int | N
     fs = _Fs(spark, path)
     if fs.fs.getFileStatus(fs.path(path)).isDirectory():
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(location)
+    exports = f"{checkpoint_root(spark)}/streams/{STATE_LAYOUT}/exports/{_tag(location)}"
+    status = fs.fs.getFileStatus(fs.path(path))
+    target = f"{exports}/export-{status.getModificationTime()}-{status.getLen()}"
+    if not fs.exists(target):
+        fs.mkdirs(exports)
+        staging = f"{exports}/_staging-{uuid.uuid4().hex}"
+        spark.read.schema(SCHEMAS[FEED]).parquet(path).write.parquet(staging)
+        fs.rename_new(staging, target)
+    return reader.option("recursiveFileLookup", "true").parquet(exports)
 
 
 def unique_updates(feed: DataFrame) -> DataFrame:
@@ -55,10 +65,13 @@ def unique_updates(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["update_id"])
 
 
+def _tag(location: str) -> str:
+    return hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
+
+
 def work_dir(spark: SparkSession, job: str, location: str) -> str:
     """Checkpoint and state folder of one job over one feed location (in the shared checkpoint folder)."""
-    tag = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/streams/{STATE_LAYOUT}/{job}/{tag}"
+    return f"{checkpoint_root(spark)}/streams/{STATE_LAYOUT}/{job}/{_tag(location)}"
 
 
 def run_to_state(aggregated: DataFrame, folder: str, keys: list[str]) -> DataFrame:

@@ -8,8 +8,7 @@ Layout under the table folder:
 * ``snapshots/upto=<id>`` — every ``COMPACT_EVERY`` batches, the whole current
   table as of that batch, written the same way.
 
-Readers take the latest snapshot plus the batches after it (partition
-pruning skips the rest) and keep, per key, the row of the newest batch — a
+Readers take the snapshot that ``_SNAPSHOT`` names plus the batches after it and keep, per key, the row of the newest batch — a
 combinable ``max_by`` aggregation — so reading cost stays bounded by the
 snapshot size and the last few batches, not by the stream's whole history.
 Older folders are left in place.
@@ -26,6 +25,7 @@ from pyspark.sql import types as T
 from marketlens.sources.files import _Fs
 
 COMPACT_EVERY = 50
+NEWEST_SNAPSHOT = "_SNAPSHOT"
 
 
 def _staged_write(df: DataFrame, fs: _Fs, root: str, target: str) -> None:
@@ -60,34 +60,31 @@ class KeyedStateSink:
             fs.mkdirs(f"{self.path}/snapshots")
             current = read_current(spark, self.path, self.keys, self.schema)
             _staged_write(current, fs, self.path, snapshot)
-
-
-def _ids(fs: _Fs, folder: str, prefix: str) -> list[int]:
-    if not fs.exists(folder):
-        return []
-    out = []
-    for p in fs.list(folder):
-        name = p.rstrip("/").rsplit("/", 1)[-1]
-        if name.startswith(prefix):
-            out.append(int(name[len(prefix):]))
-    return sorted(out)
+            pointer = f"{self.path}/_staging-{uuid.uuid4().hex}"
+            fs.write_text(pointer, str(batch_id))
+            fs.rename_over(pointer, f"{self.path}/{NEWEST_SNAPSHOT}")
 
 
 def read_current(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """The current row per key: the one from the newest batch that touched the key."""
+    """The current row per key: the one from the newest batch that touched the key.
+
+    Batches are numbered without gaps, so those after the newest snapshot are found by
+    name, and older folders are never listed.
+    """
     fs = _Fs(spark, path)
     path = path.rstrip("/")
-    snapshots = _ids(fs, f"{path}/snapshots", "upto=")
-    batches = _ids(fs, f"{path}/batches", "batch=")
-    upto = snapshots[-1] if snapshots else -1
+    pointer = f"{path}/{NEWEST_SNAPSHOT}"
+    upto = int(fs.read_text(pointer)) if fs.exists(pointer) else -1
     parts = []
-    if snapshots:
+    if upto >= 0:
         snap = spark.read.schema(schema).parquet(f"{path}/snapshots/upto={upto:012d}")
         parts.append(snap.withColumn("batch", F.lit(upto).cast("long")))
-    if any(b > upto for b in batches):
+    batches = []
+    while fs.exists(found := f"{path}/batches/batch={upto + len(batches) + 1:012d}"):
+        batches.append(found)
+    if batches:
         with_batch = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
-        log = spark.read.schema(with_batch).parquet(f"{path}/batches").where(F.col("batch") > upto)
-        parts.append(log)
+        parts.append(spark.read.schema(with_batch).option("basePath", f"{path}/batches").parquet(*batches))
     if not parts:
         return spark.createDataFrame([], schema)
     log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])

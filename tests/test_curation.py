@@ -1,5 +1,6 @@
 """Curation jobs: schema enforcement, idempotence and partition laws."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens.plans import curation
 from marketlens.sources.files import latest_version
-from marketlens.sources.tables import MarketTables
+from marketlens.sources.tables import MarketTables, load_tables
 
 
 def test_ingest_rejects_missing_or_mistyped_column_before_writing(spark, sf001):
@@ -29,7 +30,7 @@ def test_ingest_keeps_rows_and_extra_columns(spark, sf001):
     out = tempfile.mkdtemp(prefix="curated-")
     counts = {r["table_name"]: (r["rows_read"], r["rows_written"]) for r in curation.ingest_raw_tables(extra, out).collect()}
     assert all(a == b for a, b in counts.values())
-    sellers = spark.read.parquet(latest_version(spark, f"{out}/sellers"))
+    sellers = load_tables(spark, out).sellers
     assert "note" in sellers.columns and sellers.count() == t.sellers.count()
 
 
@@ -38,9 +39,7 @@ def test_dedup_is_idempotent(spark, odd):
     out = tempfile.mkdtemp(prefix="dedup-")
     first = {r["table_name"]: r for r in curation.dedup_raw_tables(t, out, tables=("order_headers", "products")).collect()}
     assert first["order_headers"]["removed"] >= 0
-    again = MarketTables.from_frames(
-        spark, {n: spark.read.parquet(latest_version(spark, f"{out}/{n}")) for n in ("order_headers", "products")}
-    )
+    again = load_tables(spark, out)
     second = {r["table_name"]: r["removed"] for r in curation.dedup_raw_tables(again, tempfile.mkdtemp(), tables=("order_headers", "products")).collect()}
     assert second == {"order_headers": 0, "products": 0}
 
@@ -60,3 +59,38 @@ def test_quarantine_and_clean_lines_partition_the_input(spark, odd):
     clean = spark.read.parquet(latest_version(spark, f"{out}/clean_order_items"))
     assert clean.count() + bad.count() == t.order_items.count()
     assert clean.unionByName(bad.drop("reason")).exceptAll(t.order_items).count() == 0
+
+
+def test_failed_ingest_leaves_the_earlier_set(spark, sf0001):
+    t = MarketTables(spark, sf0001)
+    out = tempfile.mkdtemp(prefix="curated-")
+    curation.ingest_raw_tables(t, out, tables=("sellers", "products"))
+    before = latest_version(spark, out)
+    broken = t.products.withColumn("product_id", F.assert_true(F.lit(False)).cast("bigint"))
+    with pytest.raises(Exception):
+        curation.ingest_raw_tables(t.with_frames(products=broken), out, tables=("sellers", "products"))
+    assert latest_version(spark, out) == before
+    assert load_tables(spark, out).products.count() == t.products.count()
+
+
+def test_replaying_an_older_update_changes_nothing(spark):
+    schema = (
+        "update_id bigint, order_id bigint, order_status string, status_timestamp timestamp_ntz, ingested_at timestamp_ntz,"
+        " order_delivered_customer_date timestamp_ntz, order_estimated_delivery_date timestamp_ntz"
+    )
+    at = [dt.datetime(2023, 1, d) for d in range(1, 5)]
+    feed = [
+        (1, 7, "shipped", at[1], at[1], None, None),
+        (2, 7, "canceled", at[2], at[2], None, None),
+        (3, 7, "delivered", at[2], at[2], at[2], None),
+    ]
+    orders = spark.createDataFrame(
+        [(7, 70, "created", at[0], None, None)],
+        "order_id bigint, customer_id bigint, order_status string, order_purchase_timestamp timestamp_ntz,"
+        " order_delivered_customer_date timestamp_ntz, order_estimated_delivery_date timestamp_ntz",
+    )
+    merged = curation.merge_order_updates(orders, spark.createDataFrame(feed, schema))
+    assert [(r.order_status, r.order_delivered_customer_date) for r in merged.collect()] == [("delivered", at[2])]
+    for part in (feed[:1], feed[1:2], feed):
+        again = curation.merge_order_updates(merged, spark.createDataFrame(part, schema))
+        assert again.collect() == merged.collect()

@@ -103,7 +103,7 @@ def test_date_window_reaches_the_scan(spark, sf001):
 
 def test_bucketed_rank_has_no_single_partition_window_over_rows(spark):
     df = spark.range(1000).select(F.col("id"), (F.col("id") % 97).cast("double").alias("v"))
-    plan = _plan(global_dense_rank(df, "v", "r", single_task_limit=0))
+    plan = _plan(global_dense_rank(df, "v", "r"))
     windows = [line for line in plan.splitlines() if line.startswith("Arguments:") and "windowspecdefinition" in line]
     # The row-level window is partitioned by bucket; only the per-bucket offset sum is unpartitioned.
     row_level = [w for w in windows if "row_number()" in w]

@@ -21,7 +21,7 @@ values = st.lists(
 def test_dense_rank_matches_window(spark, rows):
     df = spark.createDataFrame([(i, g, None if v is None else v / 7.0) for i, (g, v) in enumerate(rows)],
                                "id int, g string, v double")
-    got = {r["id"]: r["r"] for r in global_dense_rank(df, "v", "r", partition_by=["g"], single_task_limit=0).collect()}
+    got = {r["id"]: r["r"] for r in global_dense_rank(df, "v", "r", partition_by=["g"]).collect()}
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
     want = {r["id"]: r["r"] for r in df.withColumn("r", F.dense_rank().over(w)).collect()}
     assert got == want
@@ -33,7 +33,7 @@ def test_running_total_matches_range_frame(spark, rows):
     df = spark.createDataFrame(
         [(i, None if v is None else Decimal(v) / 100) for i, (_, v) in enumerate(rows)], "id int, v decimal(20,2)"
     )
-    got = {r["id"]: (r["run"], r["tot"]) for r in global_running_total(df, "v", "v", "run", "tot", single_task_limit=0).collect()}
+    got = {r["id"]: (r["run"], r["tot"]) for r in global_running_total(df, "v", "v", "run", "tot").collect()}
     w = Window.orderBy(F.col("v").desc_nulls_last())
     want = {
         r["id"]: (r["run"], r["tot"])

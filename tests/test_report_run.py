@@ -10,6 +10,7 @@ import tempfile
 import pytest
 
 from marketlens.plans import run
+from marketlens.plans.delivery import delivery_corridors
 from marketlens.plans.validation import ValidationError
 from marketlens.sources.files import latest_version
 from marketlens.sources.tables import MarketTables
@@ -21,24 +22,25 @@ def test_run_writes_and_replaces_outputs(spark, sf001):
     t = MarketTables(spark, sf001)
     first = run.run_report(t, out)
     summary = first.summary.collect()
-    with open(os.path.join(out, "summary.csv"), newline="") as f:
+    with open(first.summary_path, newline="") as f:
         lines = list(csv.DictReader(f))
     assert [r["seller_state"] for r in lines] == [r["seller_state"] or "" for r in summary]
     revenues = [float(r["state_total_revenue"]) for r in lines]
     assert revenues == sorted(revenues, reverse=True)
-    with open(os.path.join(out, "state_chart.json")) as f:
+    with open(first.chart_path) as f:
         chart = [json.loads(line) for line in f]
     assert sum(r["seller_count"] for r in chart) == t.sellers.count()
-    detail = spark.read.parquet(latest_version(spark, os.path.join(out, "abc_detail")))
-    assert detail.count() == first.summary.sparkSession.read.parquet(first.detail_path).count()
-    assert first.corridors.count() > 0
+    tiers = spark.read.parquet(first.detail_path).groupBy("abc_tier").count().collect()
+    assert {r["abc_tier"]: r["count"] for r in tiers}["A"] == summary[0]["abc_a_products"]
+    expected = delivery_corridors(t)
+    assert first.corridors.exceptAll(expected).isEmpty() and first.corridors.count() == expected.count()
 
     # A second run publishes complete new outputs in place of the first.
     second = run.run_report(t, out, seller_state="CB", start_date=dt.date(2022, 1, 1), end_date=dt.date(2022, 12, 31))
-    with open(os.path.join(out, "summary.csv"), newline="") as f:
+    with open(second.summary_path, newline="") as f:
         states = [r["seller_state"] for r in csv.DictReader(f)]
     assert states == ["CB"]
-    assert latest_version(spark, os.path.join(out, "abc_detail")) == second.detail_path
+    assert os.path.dirname(second.detail_path) == latest_version(spark, out)
     assert not glob.glob(os.path.join(out, "_staging-*"))
 
 

@@ -4,6 +4,7 @@ import os
 import shutil
 import tempfile
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
@@ -92,3 +93,18 @@ def test_repeated_update_counts_once(spark, sf001):
     got = {r["order_id"]: r["updates"] for r in feeds.order_updates_stream_state(t, max_files_per_trigger=1).collect()}
     ids = pc.unique(pq.read_table(f"{sf001}/order_updates.parquet").column("update_id"))
     assert sum(got.values()) == len(ids)
+
+
+def test_replaced_single_file_is_read_again(spark, sf001):
+    location = tempfile.mkdtemp(prefix="feed-")
+    parts = _feed_parts(sf001, 2)
+    path = os.path.join(location, "order_updates.parquet")
+    pq.write_table(parts[0], path)
+    t = MarketTables(spark, location)
+    first = feeds.order_updates_stream_state(t).count()
+    pq.write_table(pa.concat_tables(parts), path + ".tmp")
+    os.replace(path + ".tmp", path)
+    con = duck(location)
+    again = feeds.order_updates_stream_state(t)
+    assert again.count() > first
+    assert_same_rows(again, con, oracle.all_sql()["order_updates_stream_state"])
