@@ -45,15 +45,16 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in an order in which all sources weigh the same for as long as they last."""
-    places = mix_sources(docs).select(F.col("doc_id").alias("placed"), "slot", "row_in_block").dropDuplicates(["placed"])
-    placed = docs.join(places, F.col("doc_id") == F.col("placed"), "left")
-    return placed.repartitionByRange("slot", "row_in_block").sortWithinPartitions("slot", "row_in_block").select(docs.columns)
+    places = mix_sources(docs).select(F.col("doc_id").alias("_placed"), F.struct("slot", "row_in_block").alias("_place"))
+    placed = docs.join(places.dropDuplicates(["_placed"]), F.col("doc_id").eqNullSafe(F.col("_placed")), "left")
+    return placed.repartitionByRange("_place").sortWithinPartitions("_place").select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deal the documents to training shards of near-equal bytes."""
-    dealt = shard_by_size(docs, SHARDS).select(F.col("doc_id").alias("dealt"), "shard", "slot").dropDuplicates(["dealt"])
-    return docs.join(dealt, F.col("doc_id").eqNullSafe(F.col("dealt")), "left").select(*docs.columns, "shard", "slot")
+    """Deal the documents to training shards of near-equal bytes. Adds shard and slot, in place of such columns."""
+    dealt = shard_by_size(docs, SHARDS).select(F.col("doc_id").alias("_dealt"), "shard", "slot").dropDuplicates(["_dealt"])
+    kept = docs.drop("shard", "slot")
+    return kept.join(dealt, F.col("doc_id").eqNullSafe(F.col("_dealt")), "left").drop("_dealt")
 
 
 STAGES = [
