@@ -59,6 +59,13 @@ def filter_seller_state(sellers: DataFrame, seller_state: str | None = None) ->
     return sellers.where(F.col("seller_state") == F.lit(seller_state))
 
 
+def lines_of_state(order_items: DataFrame, sellers: DataFrame, state: str | None) -> DataFrame:
+    """Order lines of the sellers of one state (all lines when None), before anything is joined to them."""
+    if state is None:
+        return order_items
+    return order_items.join(filter_seller_state(sellers, state).select("seller_id"), "seller_id", "left_semi")
+
+
 def filter_order_status(orders: DataFrame, scope: str) -> DataFrame:
     """Keep orders by status scope: 'billable', 'cancelled' or 'delivered' (exact, case-sensitive)."""
     status = F.col("order_status")

@@ -39,7 +39,7 @@ def approx_distinct_buyers_monthly(t: MarketTables, rsd: float = DISTINCT_RSD) -
 
 def approx_distinct_products_by_category(t: MarketTables, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Approximate distinct sold products per English category over billable lines."""
-    lines = billable_lines(t).select("product_id")
+    lines = billable_lines(t).select("product_id").distinct()
     joined = left_lookup(lines, _english_categories(t), "product_id")
     return joined.groupBy("category").agg(
         F.approx_count_distinct("product_id", rsd).cast("double").alias("approx_products")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import day_diff, month_start
 from marketlens.functions.numeric import percent, round_half_away
-from marketlens.operators.filters import filter_purchase_dates, filter_seller_state, is_measurable_delivery
+from marketlens.operators.filters import filter_purchase_dates, filter_seller_state, lines_of_state, is_measurable_delivery
 from marketlens.operators.joins import left_lookup
 from marketlens.plans.sales import _english_categories
 from marketlens.sources.tables import MarketTables
@@ -117,6 +117,7 @@ def corridor_metrics(
     grain: str = "item",
 ) -> DataFrame:
     """Per (seller_state, customer_state): the corridor label, counts and rounded means."""
+    t = t.with_frames(order_items=lines_of_state(t.order_items, t.sellers, seller_state))
     per_seller = _partial_sums(_deliveries(t, start_date, end_date, grain), ["seller_id", "customer_state"])
     sellers = filter_seller_state(t.sellers.select("seller_id", "seller_state"), seller_state)
     sums = [c for c in per_seller.columns if c not in ("seller_id", "customer_state")]
@@ -208,3 +209,38 @@ def corridor_lateness_by_category(t: MarketTables) -> DataFrame:
         F.col("late").cast("bigint").alias("late_deliveries"),
         round_half_away(percent(F.col("late"), F.col("n")), 2).alias("late_rate_pct"),
     )
+
+
+def late_delivery_causes(t: MarketTables) -> DataFrame:
+    """Per seller, whether late deliveries were handed over late or delayed by the carrier.
+
+    A delivery is one seller's part of a delivered order with both dates; it is late after the estimated day. Its
+    handover is late after the earliest shipping limit of its lines. Deliveries lacking either time stay unexplained.
+    """
+    pairs = (
+        t.order_items.where(F.col("order_id").isNotNull() & F.col("seller_id").isNotNull())
+        .groupBy("order_id", "seller_id")
+        .agg(F.min("shipping_limit_date").alias("limit"))
+    )
+    delivered, estimated = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
+    orders = (
+        t.orders.where((F.col("order_status") == "delivered") & delivered.isNotNull() & estimated.isNotNull())
+        .select(
+            "order_id",
+            (F.to_date(delivered) > F.to_date(estimated)).alias("late"),
+            F.col("order_delivered_carrier_date").alias("handover"),
+        )
+        .distinct()
+    )
+    late, by_seller = F.col("late"), F.col("handover") > F.col("limit")
+    return (
+        pairs.join(orders, "order_id")
+        .groupBy("seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.count_if(late).alias("late_deliveries"),
+            F.count_if(late & by_seller).alias("late_by_seller"),
+            F.count_if(late & ~by_seller).alias("late_by_carrier"),
+            F.count_if(late & by_seller.isNull()).alias("late_unexplained"),
+        )
+    )

@@ -35,6 +35,7 @@ from marketlens.functions.numeric import percent, round_half_away
 from marketlens.operators.filters import (
     filter_purchase_dates,
     filter_seller_state,
+    lines_of_state,
     is_billable,
     is_cancelled,
     is_measurable_delivery,
@@ -187,8 +188,10 @@ def seller_on_time_rate(
 
 def seller_review_score(t: MarketTables) -> DataFrame:
     """Mean review score per seller_id over its distinct (seller, order) pairs; ignores dates and status."""
-    m = seller_metrics_raw(t)
-    return m.where(F.col("avg_review_score").isNotNull()).select("seller_id", "avg_review_score")
+    pairs = t.order_items.where(F.col("order_id").isNotNull()).select("order_id", "seller_id").distinct()
+    scores = pairs.join(t.order_reviews.select("order_id", "review_score"), "order_id").groupBy("seller_id")
+    mean = F.try_divide(F.sum("review_score").cast("double"), F.count("review_score").cast("double"))
+    return scores.agg(round_half_away(mean, 2).alias("avg_review_score")).where(F.col("avg_review_score").isNotNull())
 
 
 def seller_cancellation_rate(
@@ -211,6 +214,7 @@ def seller_metrics(
 ) -> DataFrame:
     """Every sellers row (of the state, if given) with its metrics, absent ones 0."""
     sellers = filter_seller_state(t.sellers.select("seller_id", "seller_city", "seller_state"), seller_state)
+    t = t.with_frames(order_items=lines_of_state(t.order_items, t.sellers, seller_state))
     m = seller_metrics_raw(t, start_date, end_date, grain).where(F.col("seller_id").isNotNull())
     joined = sellers.join(m, "seller_id", "left")
     return joined.select(
@@ -258,8 +262,12 @@ def score_and_rank(metrics: DataFrame, partition_by=(), weights=WEIGHTS) -> Data
 
 
 def _finish(ranked: DataFrame, extra=()) -> DataFrame:
+    return _finish_with(ranked, first=extra)
+
+
+def _finish_with(ranked: DataFrame, *last, first=()) -> DataFrame:
     return ranked.select(
-        *extra,
+        *first,
         "seller_id",
         "seller_city",
         "seller_state",
@@ -270,6 +278,7 @@ def _finish(ranked: DataFrame, extra=()) -> DataFrame:
         "cancellation_rate_pct",
         "composite_score",
         "seller_rank",
+        *last,
     )
 
 
@@ -292,6 +301,22 @@ def seller_scorecard(
     return _finish(score_and_rank(metrics, weights=weights)).orderBy("seller_rank", "seller_id")
 
 
+def seller_scorecard_weights(t: MarketTables, revenue: float, on_time: float, review: float, cancellation: float) -> DataFrame:
+    """The scorecard under other weights, with each seller's standard rank and how far the new weights lift it.
+
+    Weights are used as given. One row per sellers row.
+    """
+    weights = [(metric, w) for (metric, _), w in zip(WEIGHTS, (revenue, on_time, review, cancellation), strict=True)]
+    metrics = materialize(seller_metrics(t), "seller_metrics")
+    ranked = weighted_score(score_and_rank(metrics, weights=weights), WEIGHTS, out="standard_score")
+    ranked = materialize(ranked, "weighted_sellers")
+    return _finish_with(
+        global_dense_rank(ranked, "standard_score", "standard_rank"),
+        "standard_rank",
+        (F.col("standard_rank") - F.col("seller_rank")).alias("rank_change"),
+    )
+
+
 def seller_normalized_metrics(t: MarketTables) -> DataFrame:
     """Raw metrics with their scaled values, for inspecting how scores arise."""
     m = normalized_metrics(materialize(seller_metrics(t), "seller_metrics"))

@@ -335,3 +335,11 @@ def order_anomalies(spark: SparkSession, location: str) -> DataFrame:
 
 def corridor_lateness_by_category(spark: SparkSession, location: str) -> DataFrame:
     return delivery.corridor_lateness_by_category(_t(spark, location))
+
+
+def seller_scorecard_weights(spark: SparkSession, location: str) -> DataFrame:
+    return scorecard.seller_scorecard_weights(_t(spark, location), 0.25, 0.25, 0.25, 0.25)
+
+
+def late_delivery_causes(spark: SparkSession, location: str) -> DataFrame:
+    return delivery.late_delivery_causes(_t(spark, location))
