@@ -55,9 +55,8 @@ class _Items:
 def _prepared(rows: list, shingle: int) -> list[_Items]:
     by_length: dict[int, list] = {}
     for texts in text_slices(pa.array([r.text for r in rows], pa.string())):
-        low = texts.lowered()
-        start, end, bounds = low.word_bounds()
-        words = low.hashes(start, end)
+        start, end, bounds = texts.word_bounds()
+        words = texts.hashes(start, end)
         for i in range(len(texts)):
             own = words[bounds[i] : bounds[i + 1]]
             if len(own):
@@ -88,9 +87,8 @@ def _search(batches: Iterator[pa.RecordBatch], groups, least: float) -> Iterator
         found = []
         ids = batch["doc_id"]
         for texts in text_slices(batch["text"]):
-            low = texts.lowered()
-            start, end, bounds = low.word_bounds()
-            words = low.hashes(start, end)
+            start, end, bounds = texts.word_bounds()
+            words = texts.hashes(start, end)
             for size, wanted in known.items():
                 runs, at = windows(words, bounds, size)
                 index = np.flatnonzero(maybe[size][(runs >> np.uint64(44)).astype(np.int64)])
@@ -147,16 +145,16 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, shingle: int = 5, le
     """Documents that contain a benchmark item, or a passage at least ``least`` similar to one.
 
     ``docs`` needs doc_id and text, ``items`` item_id and text; other columns are ignored. Texts are
-    compared by runs of ``shingle`` words with A-Z in lower case; an item with fewer words is one run.
+    compared by runs of ``shingle`` words in lower case, accented letters included; an item with fewer words is one run.
     Returns one row per document and item found, for the most similar window (the first of equal ones):
     doc_id, item_id, start_word, n_words, hamming, similarity. NULL, empty and wordless texts contain
     nothing and are contained in nothing. Repeated rows are reported once.
     """
     spark = docs.sparkSession
-    items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").where(F.col("text").isNotNull())
+    items = items.select(F.col("item_id").cast("long").alias("item_id"), F.lower("text").alias("text")).where(F.col("text").isNotNull())
     n = items.count()
     passes = -(-n // ITEMS_PER_PASS)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(F.col("text").isNotNull())
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text").alias("text")).where(F.col("text").isNotNull())
     found = spark.createDataFrame([], _FOUND) if not passes else None
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()

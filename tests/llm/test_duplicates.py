@@ -93,6 +93,13 @@ def test_benchmark_items_match_brute_force(spark, odd_docs, odd_rows):
     assert got == pytest.approx(want)
 
 
+def test_benchmark_items_in_capitals(spark):
+    item = "der schöne übergang über die brücke führt im märz jährlich viele gäste zur großen höhle"
+    rows = [(1, f"Vorher {item.upper().replace('SS', 'ß')} nachher", *[None] * 5)]
+    found = find_benchmark_items(spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([(5, item)], "item_id int, text string"))
+    assert [(r.doc_id, r.item_id, r.start_word) for r in found.collect()] == [(1, 5, 1)]
+
+
 def _alike(a, b):
     return sum((a & b).values()) / max(1, sum((a | b).values()))
 
