@@ -33,8 +33,10 @@ def _smaller_to_lowest(links: DataFrame) -> DataFrame:
     return moved.where(F.col("node") != F.col("lower")).unionByName(kept).distinct()
 
 
-def _fingerprint(links: DataFrame) -> tuple:
-    return tuple(links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "lower"))).first())
+def _settled(links: DataFrame) -> bool:
+    """Whether every node has one link, to a node that has none: each component is then a star."""
+    centres = links.select(F.col("lower").alias("node"))
+    return links.join(centres, "node", "left_semi").isEmpty() and links.groupBy("node").count().where("count > 1").isEmpty()
 
 
 def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -49,11 +51,9 @@ def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
         .distinct(),
         "component_links",
     )
-    before, seen = None, _fingerprint(now)
-    while seen != before and seen[0]:
+    while not _settled(now):
         larger = materialize(_larger_to_lowest(now), "component_links")
         now = materialize(_smaller_to_lowest(larger), "component_links")
-        before, seen = seen, _fingerprint(now)
     roots = now.select(F.col("lower").alias("node"), F.col("lower").alias("label")).distinct()
     return now.select("node", F.col("lower").alias("label")).unionByName(roots)
 
