@@ -40,3 +40,9 @@ def strip_accents(text: Column) -> Column:
 def collapse_spaces(text: Column) -> Column:
     """Trim and turn every inner run of white space, Unicode's included, into one space."""
     return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
+
+
+def normalized_prefix(prefix: Column) -> Column:
+    """Postcode prefix left-padded with zeros to five digits; a longer one stays as it is."""
+    trimmed = F.trim(prefix)
+    return F.lpad(trimmed, F.greatest(F.length(trimmed), F.lit(5)), "0")

@@ -149,3 +149,16 @@ def global_running_total(
         ranked = ranked.withColumnRenamed("__grand", total_out)
         outs.append(total_out)
     return _join_back(df, ranked, value, keys, outs)
+
+
+def exact_median(df: DataFrame, key: str, value: str, bucket) -> DataFrame:
+    """Per ``key`` the median of ``value``: the middle one, or the mean of the middle two. NULL values don't count.
+
+    Equal values are counted before they are ordered, and ordered in buckets, so no task holds a whole group.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("__n"))
+    placed = global_running_total(counts, value, "__n", "__upto", "__all", descending=False, partition_by=[key], bucket=bucket)
+    reached = F.col("__upto") * 2
+    low = F.min(F.when(reached >= F.col("__all"), F.col(value)))
+    high = F.min(F.when(reached > F.col("__all"), F.col(value)))
+    return placed.groupBy(key).agg(((low + high) / 2).alias(value))

@@ -22,9 +22,12 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.dates import day_diff, month_start
 from marketlens.functions.numeric import percent, round_half_away
+from marketlens.functions.text import normalized_prefix
 from marketlens.operators.filters import filter_purchase_dates, filter_seller_state, lines_of_state, is_measurable_delivery
 from marketlens.operators.joins import left_lookup
+from marketlens.operators.ranking import exact_median
 from marketlens.plans.sales import _english_categories
+from marketlens.session import materialize
 from marketlens.sources.tables import MarketTables
 
 CORRIDOR_COLUMNS = [
@@ -244,3 +247,77 @@ def late_delivery_causes(t: MarketTables) -> DataFrame:
             F.count_if(late & by_seller.isNull()).alias("late_unexplained"),
         )
     )
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def postcode_points(t: MarketTables) -> DataFrame:
+    """Per postcode prefix the median latitude and longitude of its distinct readings, so swapped readings don't move it."""
+    readings = t.geolocation.select(
+        normalized_prefix(F.col("geolocation_zip_code_prefix")).alias("prefix"),
+        F.col("geolocation_lat").alias("lat"),
+        F.col("geolocation_lng").alias("lng"),
+    )
+    readings = readings.where(F.col("prefix").isNotNull()).distinct()
+
+    def hundredths(degrees):
+        return F.floor(degrees * 100).cast("int")
+
+    return exact_median(readings, "prefix", "lat", hundredths).join(exact_median(readings, "prefix", "lng", hundredths), "prefix")
+
+
+def _distance_km(lat_a, lng_a, lat_b, lng_b):
+    """Great-circle distance by the haversine formula."""
+    half_lat, half_lng = F.radians(lat_b - lat_a) / 2, F.radians(lng_b - lng_a) / 2
+    h = F.pow(F.sin(half_lat), 2) + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * F.pow(F.sin(half_lng), 2)
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(h > 1, 1.0).otherwise(h)))
+
+
+def delivery_by_distance(t: MarketTables) -> DataFrame:
+    """Freight, delivery days and late share per 100 km between seller and buyer.
+
+    A delivery is one seller's part of a delivered order with both dates. ``distance_km`` is the lower end of its step,
+    NULL where a postcode is unknown. Lines sent twice count once.
+    """
+    delivered, estimated = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
+    orders = (
+        t.orders.where((F.col("order_status") == "delivered") & delivered.isNotNull() & estimated.isNotNull())
+        .select(
+            "order_id",
+            "customer_id",
+            day_diff(delivered, F.col("order_purchase_timestamp")).alias("actual_days"),
+            (day_diff(estimated, delivered) < 0).alias("late"),
+        )
+        .distinct()
+    )
+    parts = (
+        t.order_items.where(F.col("order_id").isNotNull() & F.col("seller_id").isNotNull())
+        .distinct()
+        .groupBy("order_id", "seller_id")
+        .agg(F.sum("freight_value").alias("freight"))
+    )
+    points = materialize(postcode_points(t), "postcode_points")
+
+    def places(people: DataFrame, key: str, prefix: str, side: str) -> DataFrame:
+        keyed = people.select(key, normalized_prefix(F.col(prefix)).alias("prefix"))
+        return keyed.join(points, "prefix").select(key, F.col("lat").alias(f"{side}_lat"), F.col("lng").alias(f"{side}_lng"))
+
+    located = left_lookup(
+        left_lookup(parts.join(orders, "order_id"), places(t.customers, "customer_id", "customer_zip_code_prefix", "buyer"), "customer_id"),
+        places(t.sellers, "seller_id", "seller_zip_code_prefix", "seller"),
+        "seller_id",
+    )
+    km = _distance_km(F.col("seller_lat"), F.col("seller_lng"), F.col("buyer_lat"), F.col("buyer_lng"))
+    return (
+        located.groupBy((F.floor(km / 100) * 100).cast("bigint").alias("distance_km"))
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.try_divide(F.sum("freight").cast("double"), F.count("freight").cast("double")).alias("avg_freight"),
+            F.avg("actual_days").alias("avg_actual_days"),
+            F.count_if("late").alias("late"),
+        )
+        .select(
+            "distance_km", "deliveries", "avg_freight", "avg_actual_days", percent(F.col("late"), F.col("deliveries")).alias("late_rate_pct")
+        )
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.text import collapse_spaces, strip_accents
+from marketlens.functions.text import collapse_spaces, normalized_prefix, strip_accents
 from marketlens.operators.components import connected_components
 from marketlens.session import materialize
 from marketlens.sources.tables import MarketTables
@@ -43,12 +43,6 @@ def normalized_city(city):
     return strip_accents(F.lower(collapse_spaces(city)))
 
 
-def normalized_prefix(prefix):
-    """Postcode prefix left-padded with zeros to five digits; a longer one stays as it is."""
-    trimmed = F.trim(prefix)
-    return F.lpad(trimmed, F.greatest(F.length(trimmed), F.lit(5)), "0")
-
-
 def customer_identity_resolution(t: MarketTables) -> DataFrame:
     """Buyer records resolved into identities linked by person id or normalised postcode and city.
 

@@ -25,7 +25,7 @@ def _english_categories(t: MarketTables) -> DataFrame:
     return (
         t.products.select("product_id", "product_category_name")
         .distinct()
-        .join(F.broadcast(translation), "product_category_name", "left")
+        .join(translation, "product_category_name", "left")
         .select("product_id", F.col("product_category_name_english").alias("category"))
     )
 

@@ -15,12 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.plans import (
     abc,
     approx,
+    baskets,
     cohorts,
+    complaints,
     curation,
     delivery,
+    facts,
     graphs,
+    history,
     models,
     quality,
+    refresh,
     reports,
     run,
     sales,
@@ -343,3 +348,27 @@ def seller_scorecard_weights(spark: SparkSession, location: str) -> DataFrame:
 
 def late_delivery_causes(spark: SparkSession, location: str) -> DataFrame:
     return delivery.late_delivery_causes(_t(spark, location))
+
+
+def delivery_by_distance(spark: SparkSession, location: str) -> DataFrame:
+    return delivery.delivery_by_distance(_t(spark, location))
+
+
+def products_bought_together(spark: SparkSession, location: str) -> DataFrame:
+    return baskets.products_bought_together(_t(spark, location))
+
+
+def complaint_words_by_category(spark: SparkSession, location: str) -> DataFrame:
+    return complaints.complaint_words_by_category(_t(spark, location))
+
+
+def order_line_facts(spark: SparkSession, location: str) -> DataFrame:
+    return facts.order_line_facts(_t(spark, location), output_root(spark) + "/curated")
+
+
+def order_status_history(spark: SparkSession, location: str) -> DataFrame:
+    return history.order_status_history(_t(spark, location), output_root(spark) + "/curated")
+
+
+def curated_refresh_run(spark: SparkSession, location: str) -> DataFrame:
+    return refresh.curated_refresh(_t(spark, location), output_root(spark) + "/refresh")

@@ -238,6 +238,10 @@ class MarketTables:
     def order_payments(self) -> DataFrame:
         return self["order_payments"]
 
+    @property
+    def geolocation(self) -> DataFrame:
+        return self["geolocation"]
+
     @property
     def order_updates(self) -> DataFrame:
         return self["order_updates"]
