@@ -17,9 +17,11 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.functions.dates import day_diff
 from marketlens.session import checkpoint_root, materialize
@@ -74,14 +76,24 @@ def work_dir(spark: SparkSession, job: str, location: str) -> str:
     return f"{checkpoint_root(spark)}/streams/{STATE_LAYOUT}/{job}/{_tag(location)}"
 
 
-def run_to_state(aggregated: DataFrame, folder: str, keys: list[str]) -> DataFrame:
-    """Run the stream over everything available now and return the current keyed table."""
-    spark = aggregated.sparkSession
-    schema = aggregated.schema
+def run_to_state(
+    stream: DataFrame,
+    folder: str,
+    keys: list[str],
+    looked_up: Callable[[DataFrame], DataFrame] | None = None,
+    schema: T.StructType | None = None,
+) -> DataFrame:
+    """Run the stream over everything available now and return the current keyed table.
+
+    ``looked_up`` turns the rows of each batch into those to keep, which have ``schema``.
+    """
+    spark = stream.sparkSession
+    schema = schema or stream.schema
+    sink = KeyedStateSink(f"{folder}/state", keys, schema)
     query = (
-        aggregated.writeStream.outputMode("update")
+        stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{folder}/checkpoint")
-        .foreachBatch(KeyedStateSink(f"{folder}/state", keys, schema))
+        .foreachBatch(lambda batch, batch_id: sink(batch, batch_id, looked_up))
         .trigger(availableNow=True)
         .start()
     )
@@ -136,26 +148,19 @@ def arrivals_per_day(feed: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> D
     )
 
 
-def order_seller_lines(order_items: DataFrame) -> DataFrame:
-    """Static order lines reduced per (order, seller): the revenue of each pair."""
-    return (
-        order_items.where(F.col("order_id").isNotNull())
-        .groupBy("order_id", "seller_id")
-        .agg(F.sum(F.col("price") + F.col("freight_value")).alias("revenue"))
-    )
+def delivered_orders(feed: DataFrame) -> DataFrame:
+    """Stream: each order once, as its first delivery update arrives."""
+    return feed.where(F.col("order_status") == "delivered").dropDuplicates(["order_id"]).select("order_id")
 
 
-def seller_delivered_revenue_stream(feed: DataFrame, lines: DataFrame) -> DataFrame:
-    """Stream: revenue per seller from orders as their first delivery update arrives.
+def revenue_of_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Revenue per (order, seller) of the given orders; each order is given once.
 
-    Delivered orders are deduplicated by order_id (which also drops repeated
-    update ids), then joined to the static (order, seller) line totals — a
-    stateless stream–static join — and summed per seller.
+    The orders are written first. Few of them are then sent to the lines, and the other lines are never shuffled.
     """
-    delivered = feed.where(F.col("order_status") == "delivered").dropDuplicates(["order_id"]).select("order_id")
-    return delivered.join(lines, "order_id", "inner").groupBy("seller_id").agg(
-        F.count(F.lit(1)).cast("bigint").alias("delivered_orders"),
-        F.sum("revenue").alias("revenue"),
+    lines = order_items.select("order_id", "seller_id", (F.col("price") + F.col("freight_value")).alias("amount"))
+    return lines.join(materialize(orders, "delivered_orders"), "order_id").groupBy("order_id", "seller_id").agg(
+        F.sum("amount").alias("revenue")
     )
 
 
@@ -216,12 +221,13 @@ def stream_late_arrivals(t: MarketTables, max_files_per_trigger: int | None = No
 
 def stream_seller_delivered_revenue(t: MarketTables, max_files_per_trigger: int | None = None) -> DataFrame:
     spark = t.spark
-    state = run_to_state(
-        # The static side is reduced and written once, not re-aggregated in every micro-batch.
-        seller_delivered_revenue_stream(
-            read_feed(spark, t.location, max_files_per_trigger), materialize(order_seller_lines(t.order_items), "order_seller_lines")
-        ),
-        work_dir(spark, "seller_revenue", t.location),
-        ["seller_id"],
-    )
-    return state.select("seller_id", "delivered_orders", F.col("revenue").cast("double").alias("revenue"))
+    pairs = run_to_state(
+        delivered_orders(read_feed(spark, t.location, max_files_per_trigger)),
+        work_dir(spark, "delivered_revenue", t.location),
+        ["order_id", "seller_id"],
+        lambda orders: revenue_of_orders(orders, t.order_items),
+        T.StructType.fromDDL("order_id bigint, seller_id bigint, revenue decimal(23,2)"),
+    )
+    return pairs.groupBy("seller_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("delivered_orders"), F.sum("revenue").cast("double").alias("revenue")
+    )

@@ -17,6 +17,7 @@ Older folders are left in place.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,13 +48,13 @@ class KeyedStateSink:
         self.schema = schema
         self.compact_every = compact_every
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def __call__(self, batch: DataFrame, batch_id: int, looked_up: Callable[[DataFrame], DataFrame] | None = None) -> None:
         spark = batch.sparkSession
         fs = _Fs(spark, self.path)
         target = f"{self.path}/batches/batch={batch_id:012d}"
         if not fs.exists(target):
             fs.mkdirs(f"{self.path}/batches")
-            _staged_write(batch, fs, self.path, target)
+            _staged_write(looked_up(batch) if looked_up else batch, fs, self.path, target)
         every = self.compact_every or COMPACT_EVERY
         snapshot = f"{self.path}/snapshots/upto={batch_id:012d}"
         if (batch_id + 1) % every == 0 and not fs.exists(snapshot):
