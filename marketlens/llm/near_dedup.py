@@ -5,8 +5,9 @@ document walks down a path of minwise tokens: at every step it picks the shingle
 smallest under that step's hash, so two documents take the same step with a probability equal to
 their Jaccard similarity. Documents are branched only while their node is large; the documents of
 a small node are compared with each other. Every pair in a small node after one step is found with
-probability J per tree, so 16 trees at J = 0.8 miss one in 10^11; pairs in nodes that stay large for
-all four steps are missed with probability below 0.0002.
+probability J per tree, so 16 trees at J = 0.8 miss one in 10^11. Nodes that are still large after four
+steps are crowds around a shared template. Their documents are joined exactly, by their rarest shingles,
+so a pair is missed only if it parts ways in all trees: at J = 0.8 with probability below 0.0003.
 
 Nodes only propose pairs, judged by short sketches of the same minwise tokens. A pair counts as a
 link only after its full shingle sets have been compared, so no false link is ever returned.
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.words import mix, seeds, shingle_sets, text_slices
@@ -70,10 +71,11 @@ def _signatures(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.
 
 
 def _small_nodes(classes: DataFrame) -> DataFrame:
-    """Branch every document down its trees until its node is small: rows of (node, doc_id, sketch).
+    """Branch every document down its trees until its node is small: rows of (node, doc_id, crowd, sketch).
 
-    Documents that are alone in a node leave that tree. Nodes that are large after the last step
-    are dealt into small ones at random, anew in each tree, with the node's lowest document in all.
+    Documents that are alone in a node leave that tree. Nodes that are large after the last step are dealt
+    into small ones at random, anew in each tree, with the node's lowest document in all. That links groups of
+    near copies cheaply but compares few of the pairs; ``crowd`` names the large node, and is NULL elsewhere.
     """
     sketch = F.transform("tokens", lambda x: x.bitwiseAND(F.lit(127)).cast("tinyint"))
     # one path per tree: the tree's number and its minwise tokens
@@ -89,15 +91,15 @@ def _small_nodes(classes: DataFrame) -> DataFrame:
             "dedup_node_sizes",
         )
         known = materialize(here.join(sizes, "node"), "dedup_nodes")
-        small.append(known.where(F.col("size") <= SMALL_NODE).select("node", "doc_id"))
+        small.append(known.where(F.col("size") <= SMALL_NODE).select("node", "doc_id", F.lit(None).cast("long").alias("crowd")))
         paths = known.where(F.col("size") > SMALL_NODE)
         if sizes.where(F.col("size") > SMALL_NODE).isEmpty():
             break
         if step < STEPS:
             paths = paths.select("doc_id", "tree", "path")
     part = F.pmod(F.xxhash64("doc_id", "tree"), F.ceil(F.col("size") / (SMALL_NODE - 1)))
-    dealt = paths.select(F.xxhash64("node", part).alias("node"), "doc_id", "lowest")
-    small += [dealt.select("node", "doc_id"), dealt.select("node", F.col("lowest").alias("doc_id")).distinct()]
+    dealt = paths.select(F.xxhash64("node", part).alias("node"), "doc_id", "lowest", F.col("node").alias("crowd"))
+    small += [dealt.select("node", "doc_id", "crowd"), dealt.select("node", F.col("lowest").alias("doc_id"), "crowd").distinct()]
     rows = small[0]
     for more in small[1:]:
         rows = rows.unionByName(more)
@@ -175,6 +177,65 @@ def _links(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> Da
     )
 
 
+def _shingles(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
+    """One row per document and distinct shingle."""
+    for batch in batches:
+        rows = pa.Table.from_batches([batch]).select(["doc_id", "label"])
+        for texts in text_slices(batch["text"]):
+            sets = list(shingle_sets(texts.lowered(), shingle))
+            size = np.array([len(own) for own in sets])
+            at = np.repeat(np.arange(len(sets)) + texts.first, size)
+            own = rows.take(pa.array(at))
+            own = own.append_column("size", pa.array(np.repeat(size, size), pa.int64()))
+            yield from own.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64))).combine_chunks().to_batches()
+
+
+def _crowd_pairs(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """All pairs (a, b) with different labels that may be similar enough, by their rarest shingles.
+
+    With the shingles of all documents in one order, a pair at similarity t shares one among the first
+    1 - t of the larger set and the first (1 - t) / (1 + t) of the smaller one, plus one each. Rare shingles come first, so
+    those of a template that a crowd below t shares lie behind the smaller part, and its documents don't all meet.
+    ``texts`` needs doc_id, label and text.
+    """
+    every = materialize(
+        texts.select("doc_id", "label", "text").mapInArrow(
+            lambda batches: _shingles(batches, shingle), "doc_id long, label long, size long, shingle long"
+        ),
+        "dedup_shingles",
+    )
+    often = materialize(every.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "dedup_shingle_counts")
+    own = Window.partitionBy("doc_id")
+    # shingles of a single document come first in the order, and no pair shares them
+    single = F.col("size") - F.count(F.lit(1)).over(own)
+    ranked = every.join(often, "shingle").withColumn("place", single + F.row_number().over(own.orderBy("n", "shingle")))
+    first = materialize(
+        ranked.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100 - 1e-9) + 1).select(
+            "shingle",
+            "doc_id",
+            "label",
+            "size",
+            (F.col("place") <= F.col("size") - F.ceil(F.col("size") * 2 * percent / (100 + percent) - 1e-9) + 1).alias("early"),
+        ),
+        "dedup_rare_shingles",
+    )
+    # the label with the most documents at a shingle meets only the others, so linked groups cost no comparisons
+    labels = first.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("n"), F.max("early").alias("early"))
+    top = labels.groupBy("shingle").agg(
+        F.max_by("label", F.struct("n", "label")).alias("top"), F.count(F.lit(1)).alias("labels"), F.max("early").alias("any_early")
+    )
+    shared = top.where("labels > 1 AND any_early").select("shingle", "top")
+    rows = materialize(first.join(shared, "shingle").withColumn("in_top", F.col("label") == F.col("top")).drop("top"), "dedup_shared")
+
+    def met(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        x, y = smaller.where("early").alias("x"), larger.alias("y")
+        fits = (F.col("x.size") <= F.col("y.size")) & (F.col("x.size") * 100 >= F.col("y.size") * percent)
+        on = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label")) & fits
+        return x.join(y, on).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+
+    return met(rows.where("NOT in_top"), rows).unionByName(met(rows.where("in_top"), rows.where("NOT in_top"))).distinct()
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -211,13 +272,26 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     texts = materialize(docs.join(ends.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "dedup_texts")
     links = materialize(_links(pairs, texts, shingle, percent), "dedup_links")
     labels = linked_components(links, "a", "b").withColumnRenamed("node", "doc_id")
+
+    def joined(labels: DataFrame, more: DataFrame) -> DataFrame:
+        if more.isEmpty():
+            return labels
+        stars = labels.select(F.col("doc_id").alias("a"), F.col("label").alias("b"))
+        return linked_components(stars.unionByName(more), "a", "b").withColumnRenamed("node", "doc_id")
+
     # pairs that the first links left apart
-    labelled = nodes.join(ends, "doc_id").join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    labelled = nodes.where("crowd IS NULL").join(ends, "doc_id").join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
     apart = proposed(labelled, every=True).join(pairs, ["a", "b"], "left_anti")
-    more = materialize(_links(apart, texts, shingle, percent), "dedup_links")
-    if not more.isEmpty():
-        stars = labels.select(F.col("doc_id").alias("a"), F.col("label").alias("b"))
-        labels = linked_components(stars.unionByName(more), "a", "b").withColumnRenamed("node", "doc_id")
+    labels = joined(labels, materialize(_links(apart, texts, shingle, percent), "dedup_links"))
+    # crowds that are not yet one component
+    crowds = nodes.where("crowd IS NOT NULL").select("crowd", "doc_id").distinct().join(labels, "doc_id", "left")
+    crowds = materialize(crowds.withColumn("label", F.coalesce("label", "doc_id")), "dedup_crowds")
+    mixed = crowds.groupBy("crowd").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    members = materialize(crowds.join(mixed, "crowd", "left_semi").select("doc_id", "label").distinct(), "dedup_crowds")
+    if not members.isEmpty():
+        texts = materialize(docs.join(members.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "dedup_texts")
+        pairs = materialize(_crowd_pairs(texts, shingle, percent), "dedup_pairs")
+        labels = joined(labels, materialize(_links(pairs, texts, shingle, percent), "dedup_links"))
 
     grouped = classes.join(labels, F.col("class_id") == F.col("doc_id"), "left").select(
         "digest", "digest2", F.coalesce("label", "class_id").alias("component_id")

@@ -53,6 +53,17 @@ def test_large_group_of_near_copies_stays_one(spark):
     assert {x.component_id for x in got} == {0} and len(got) == 400
 
 
+def test_pairs_inside_a_crowd_with_one_template(spark):
+    # all texts are 0.75 alike; 2i and 2i + 1 share four more words and are 0.80 alike
+    template = prose(5, 104)
+    rows = []
+    for i in range(1600):
+        own = [f"p{i // 2}x{k}" for k in range(4)] + [f"w{i}x{k}" for k in range(13)]
+        rows.append((i, " ".join([template, *own]), *[None] * 5))
+    got = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {x.doc_id: x.component_id for x in got} == {i: i // 2 * 2 for i in range(1600)}
+
+
 def test_repeated_passages_match_brute_force(odd_docs, odd_rows):
     got = {r.doc_id: r for r in remove_repeated_passages(odd_docs).collect()}
     seen = set()
