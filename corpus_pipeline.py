@@ -14,7 +14,7 @@ from marketlens.llm.mixing import mix_sources
 from marketlens.llm.near_dedup import near_duplicates
 from marketlens.llm.quality_rules import judge_quality, learn_quality
 from marketlens.llm.queries import SHARDS
-from marketlens.llm.sharding import shard_by_size
+from marketlens.llm.sharding import number_in_order, shard_by_size
 from marketlens.session import materialize
 
 
@@ -44,16 +44,26 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in an order in which all sources weigh the same for as long as they last."""
+    """Put the documents in an order in which all sources weigh the same for as long as they last.
+
+    Adds mixed_place, each document's place in that order, in place of such a column.
+    """
     places = mix_sources(docs).select(F.col("doc_id").alias("_placed"), F.struct("slot", "row_in_block").alias("_place"))
+    docs = docs.drop("mixed_place")
     placed = docs.join(places.dropDuplicates(["_placed"]), F.col("doc_id").eqNullSafe(F.col("_placed")), "left")
-    return placed.repartitionByRange("_place").sortWithinPartitions("_place").select(docs.columns)
+    return placed.repartitionByRange("_place").sortWithinPartitions("_place").select(*docs.columns, F.col("_place").alias("mixed_place"))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deal the documents to training shards of near-equal bytes. Adds shard and slot, in place of such columns."""
-    dealt = shard_by_size(docs, SHARDS).select(F.col("doc_id").alias("_dealt"), "shard", "slot").dropDuplicates(["_dealt"])
-    kept = docs.drop("shard", "slot")
+    """Deal the documents to training shards of near-equal bytes, each in the mixed order.
+
+    Adds shard and slot, in place of such columns and of mixed_place.
+    """
+    dealt = shard_by_size(docs, SHARDS).select(F.col("doc_id").alias("_dealt"), "shard").dropDuplicates(["_dealt"])
+    places = docs.select("doc_id", "mixed_place").dropDuplicates(["doc_id"]).hint("merge")
+    placed = dealt.join(places, F.col("doc_id").eqNullSafe(F.col("_dealt"))).select("_dealt", "shard", "mixed_place")
+    dealt = number_in_order(placed, "mixed_place", "_dealt").drop("mixed_place")
+    kept = docs.drop("shard", "slot", "mixed_place")
     return kept.join(dealt, F.col("doc_id").eqNullSafe(F.col("_dealt")), "left").drop("_dealt")
 
 

@@ -46,6 +46,25 @@ def place_cells(cells: list[tuple[int, int]], shards: int, slack: float) -> list
     return parts
 
 
+def number_in_order(rows: DataFrame, *order: str) -> DataFrame:
+    """Add slot, each row's number in its shard from 0, gapless and in the given order.
+
+    Rows are numbered in ranges, and a shard may span several, so no task needs to hold a whole shard.
+    """
+    spread = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ordered = materialize(
+        rows.repartitionByRange(spread, "shard", *order)
+        .sortWithinPartitions("shard", *order)
+        .withColumn("at", F.monotonically_increasing_id()),
+        "shard_order",
+    ).withColumn("part", F.shiftright("at", 33))
+    runs = ordered.groupBy("part", "shard").agg(F.count(F.lit(1)).alias("n"), F.min("at").alias("first"))
+    before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = runs.select("part", "shard", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("start"))
+    # at most one row per range and one per shard
+    return ordered.join(F.broadcast(starts), ["part", "shard"]).select(*rows.columns, (F.col("start") + F.col("at")).alias("slot"))
+
+
 def shard_by_size(docs: DataFrame, shards: int, slack: float = SLACK) -> DataFrame:
     """Deal documents to ``shards`` shards of near-equal bytes.
 

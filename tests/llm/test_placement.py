@@ -52,6 +52,20 @@ def test_mixture_holds_every_row_once(odd_docs, odd_rows, no_docs):
     assert mix_sources(no_docs).isEmpty() and shard_by_size(no_docs, 4).isEmpty()
 
 
+def test_shards_keep_the_mixed_order(spark):
+    docs = spark.range(6000).selectExpr("id AS doc_id", "repeat('x', 50) AS text", "if(id < 3000, 'a', 'b') AS source", "7 AS slot")
+    place = {r.doc_id: (r.slot, r.row_in_block) for r in mix_sources(docs).collect()}
+    sharded = corpus_pipeline.shard(spark, corpus_pipeline.mix(spark, docs, ""), "")
+    assert sorted(sharded.columns) == ["doc_id", "shard", "slot", "source", "text"]
+    shards = defaultdict(list)
+    for r in sharded.collect():
+        shards[r.shard].append((r.slot, place[r.doc_id]))
+    assert sum(map(len, shards.values())) == 6000
+    for rows in shards.values():
+        assert [slot for slot, _ in sorted(rows)] == list(range(len(rows)))
+        assert [at for _, at in sorted(rows)] == sorted(at for _, at in rows)
+
+
 def test_pipeline_on_odd_rows(spark, odd_docs, odd_rows, tmp_path):
     odd_docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(0, odd_rows[5][1])], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
