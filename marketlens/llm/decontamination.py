@@ -110,10 +110,15 @@ def _search(batches: Iterator[pa.RecordBatch], groups, least: float) -> Iterator
 
 
 def _in_text(own: np.ndarray, hits: np.ndarray, items: _Items, least: float) -> Iterator[tuple]:
-    """Item-sized windows of one text that are similar to an item: the best window of each item."""
+    """Item-sized windows of one text that are similar to an item: the best window of each item.
+
+    A text shorter than the items is one window as a whole.
+    """
     width = items.n_words - items.shingle + 1
     if len(own) < width:
-        return
+        if len(own) / width < least:  # too short to be similar enough
+            return
+        width = len(own)
     # windows that hold a shingle of some item, in stretches that lie together
     near = np.zeros(len(own) - width + 2, np.int32)
     np.add.at(near, np.clip(hits - width + 1, 0, len(near) - 1), 1)
@@ -137,7 +142,7 @@ def _in_text(own: np.ndarray, hits: np.ndarray, items: _Items, least: float) ->
             for w, i, d in zip(*(v[distance <= RADIUS] for v in (window, item, distance)), strict=True):
                 alike = _alike(own[starts[w] : starts[w] + width], items.shingles[i])
                 if alike >= least and alike > best.get(i, (0, 0, 0, 0, 0.0))[4]:
-                    best[i] = (items.ids[i], int(starts[w]), items.n_words, int(d), alike)
+                    best[i] = (items.ids[i], int(starts[w]), width + items.shingle - 1, int(d), alike)
     yield from best.values()
 
 
@@ -146,6 +151,7 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, shingle: int = 5, le
 
     ``docs`` needs doc_id and text, ``items`` item_id and text; other columns are ignored. Texts are
     compared by runs of ``shingle`` words in lower case, accented letters included; an item with fewer words is one run.
+    A text with fewer words than an item is compared with it as a whole.
     Returns one row per document and item found, for the most similar window (the first of equal ones):
     doc_id, item_id, start_word, n_words, hamming, similarity. NULL, empty and wordless texts contain
     nothing and are contained in nothing. Repeated rows are reported once.

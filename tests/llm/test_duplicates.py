@@ -98,12 +98,20 @@ def test_benchmark_items_match_brute_force(spark, odd_docs, odd_rows):
             words = _words((doc or "").lower())
             runs = [tuple(words[i : i + n]) for i in range(len(words) - n + 1)]
             width = len(own) - n + 1
-            best = max((_alike(Counter(runs[i : i + width]), shingles) for i in range(len(runs) - width + 1)), default=0) if own else 0
+            best = max((_alike(Counter(runs[i : i + width]), shingles) for i in range(max(1, len(runs) - width + 1))), default=0) if own else 0
             if best >= 0.8:
                 want[doc_id, item] = best
     assert got == pytest.approx(want)
 
 
+def test_shortened_benchmark_item_as_whole_document(spark):
+    words = prose(8, 40).split()
+    rows = [(n, " ".join(words[:n]), *[None] * 5) for n in (38, 33, 32, 3)]
+    items = spark.createDataFrame([(5, " ".join(words))], "item_id int, text string")
+    found = {r.doc_id: (r.start_word, r.n_words, r.similarity) for r in find_benchmark_items(spark.createDataFrame(rows, SCHEMA), items).collect()}
+    assert found == {38: (0, 38, 34 / 36), 33: (0, 33, 29 / 36)}
+
+
 def test_benchmark_items_in_capitals(spark):
     item = "der schöne übergang über die brücke führt im märz jährlich viele gäste zur großen höhle"
     rows = [(1, f"Vorher {item.upper().replace('SS', 'ß')} nachher", *[None] * 5)]
