@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.sources.files import publish_set
+from marketlens.sources.files import has_version, latest_version, publish_set
 from marketlens.sources.tables import MarketTables
 
 CHANGES = "order_status_changes"
@@ -41,6 +41,12 @@ def status_periods(changes: DataFrame) -> DataFrame:
     )
 
 
+def published_changes(spark: SparkSession, output_root: str) -> DataFrame | None:
+    """The changes behind the last history published under ``output_root``, if there is one."""
+    folder = f"{output_root}/{HISTORY}"
+    return spark.read.parquet(f"{latest_version(spark, folder)}/{CHANGES}.parquet") if has_version(spark, folder) else None
+
+
 def order_status_history(t: MarketTables, output_root: str | None = None, known: DataFrame | None = None) -> DataFrame:
     """Every order's statuses over time, from the change feed: order_id, order_status, valid_from, valid_to.
 

@@ -9,6 +9,7 @@ of one analysis, profile or check. Parameterised jobs carry example filters
 from __future__ import annotations
 
 import datetime as dt
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -367,7 +368,10 @@ def order_line_facts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def order_status_history(spark: SparkSession, location: str) -> DataFrame:
-    return history.order_status_history(_t(spark, location), output_root(spark) + "/curated")
+    """The history published before for this location, brought up to date with its feed."""
+    # a folder for each location: feeds of different places never mix
+    root = f"{output_root(spark)}/curated/{sha256(location.rstrip('/').encode()).hexdigest()[:16]}"
+    return history.order_status_history(_t(spark, location), root, history.published_changes(spark, root))
 
 
 def curated_refresh_run(spark: SparkSession, location: str) -> DataFrame:

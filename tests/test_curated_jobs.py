@@ -5,6 +5,7 @@ import statistics
 
 import pytest
 
+from marketlens import queries
 from marketlens.operators.ranking import exact_median
 from marketlens.plans import facts, history, refresh
 from marketlens.plans.curation import SchemaMismatch
@@ -43,6 +44,22 @@ def test_late_and_replayed_updates_in_the_history(spark, tmp_path):
     assert run(late[1:2] + first, published()) == corrected
 
 
+def test_registered_history_keeps_orders_of_earlier_feeds(spark, tmp_path):
+    at = [dt.datetime(2023, 5, d) for d in range(1, 4)]
+    kind = "update_id bigint, order_id bigint, order_status string, status_timestamp timestamp_ntz"
+
+    def run(place, rows):
+        spark.createDataFrame(rows, kind).write.mode("overwrite").parquet(f"{tmp_path}/{place}/order_updates.parquet")
+        return _rows(queries.order_status_history(spark, f"{tmp_path}/{place}"))
+
+    first, second = (7, "created", at[0], at[1]), (7, "shipped", at[1], None)
+    assert run("a", [(1, 7, "created", at[0]), (2, 7, "shipped", at[1])]) == [first, second]
+    both = [first, second, (8, "created", at[2], None)]
+    assert run("a", [(3, 8, "created", at[2])]) == both
+    assert run("a", [(2, 7, "shipped", at[1])]) == both
+    assert run("b", [(3, 8, "created", at[2])]) == both[2:]
+
+
 def test_facts_keep_every_line_and_replace_the_last_table(spark, sf0001, tmp_path):
     t = MarketTables(spark, sf0001)
     for _ in range(2):
