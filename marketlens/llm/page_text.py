@@ -6,7 +6,9 @@ with exactly the same lines are copies and say nothing about the template.
 
 Differencing alone errs on hosts with a single page and on articles that quote or copy each other. So the
 markup is checked as well: lines inside an ``article`` or ``main`` element are never deleted for being
-shared, and lines in navigation, adverts, forms, comments and the like are always deleted.
+shared, and lines in navigation, adverts, comments and the like are always deleted. Some sites put a form or an
+element named like furniture around the whole page: an article in a form counts as any other, and where a page marks
+no article elsewhere, what such wrappers hold is its text if it is longer than the text outside.
 """
 
 from __future__ import annotations
@@ -27,13 +29,14 @@ from marketlens.session import materialize
 #: Elements whose content isn't text.
 _HIDDEN = "script style noscript template svg math iframe object canvas textarea title"
 #: Elements around an article.
-_AROUND = set("nav footer aside form dialog button select menu head".split())
-#: Words in a class, id or role that mark such elements.
+_AROUND = set("nav footer aside dialog button select menu head".split())
+#: Whole class names, ids and roles that mark such elements.
 _AROUND_NAMES = set(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies disqus"
     " footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo related"
     " replies search share sharing sidebar social sponsor sponsored subscribe toolbar".split()
 )
+_MAIN_NAMES = {"main", "main-content", "main_content", "maincontent"}
 _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike"
     " strong sub sup time tt u var wbr".split()
@@ -45,11 +48,14 @@ _PIECE = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_INSIDE, _AROUND_IT, _OPEN = 1, 2, 0
+_INSIDE, _AROUND_IT, _OPEN, _FORM, _WRAPPED = 1, 2, 0, 3, 4
 
 
 def page_lines(html: str) -> list[tuple[str, int]]:
-    """The text lines of a page, one per block, each with where it lies: in an article, around one, or open."""
+    """The text lines of a page, one per block, each with where it lies.
+
+    That is in an article, around one, in a form, in an article inside furniture, or open.
+    """
     lines: list[tuple[str, int]] = []
     text: list[str] = []
     stack: list[tuple[str, int]] = []
@@ -77,11 +83,17 @@ def page_lines(html: str) -> list[tuple[str, int]]:
                 del stack[depth:]
         elif tag not in _INLINE and tag != "p":
             where = stack[-1][1] if stack else _OPEN
-            names = {w for m in _NAMED.finditer(piece[4]) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
-            if where != _AROUND_IT and tag not in ("html", "body"):
-                if tag in _AROUND or names & _AROUND_NAMES or (tag == "header" and where != _INSIDE):
+            names = {w for m in _NAMED.finditer(piece[4]) for w in (m[1] or m[2] or m[3] or "").lower().split()}
+            if tag == "main":
+                where = _INSIDE
+            elif tag not in ("html", "body"):
+                if tag in _AROUND or names & _AROUND_NAMES or (tag == "header" and where not in (_INSIDE, _WRAPPED)):
                     where = _AROUND_IT
-                elif tag in ("article", "main") or "main" in names:
+                elif where in (_AROUND_IT, _WRAPPED):
+                    where = _WRAPPED if tag == "article" else where
+                elif tag == "form":
+                    where = _FORM
+                elif tag == "article" or names & _MAIN_NAMES:
                     where = _INSIDE
             stack.append((tag, where))
     end_line()
@@ -150,11 +162,14 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lines = page_lines(html.as_py() or "")
             deleted = {i for part in shared.as_py() or () for i in part}
             marked = any(where == _INSIDE for _, where in lines)
+            wrapped = sum(len(line) for line, where in lines if where in (_FORM, _WRAPPED))
+            unwrapped = sum(len(line) for line, where in lines if where == _OPEN)
+            text = () if marked else (_FORM, _WRAPPED) if wrapped > unwrapped else (_OPEN,)
             texts.append(
                 "\n".join(
                     line
                     for i, (line, where) in enumerate(lines)
-                    if where == _INSIDE or (where == _OPEN and not marked and i not in deleted)
+                    if where == _INSIDE or (where in text and i not in deleted)
                 )
             )
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])

@@ -28,6 +28,21 @@ def test_shared_lines_of_neighbours_go(spark):
     assert extract_page_text(spark.createDataFrame([], "page_id int, url string, html string")).isEmpty()
 
 
+def test_articles_inside_layout_wrappers_are_found(spark):
+    article = "<article><h1>Title</h1><p>Body</p></article>"
+    pages = [
+        f'<div class="content-with-sidebar">{article}<div class="sidebar"><article>Teaser</article></div></div>',
+        '<main class="no-sidebar"><h1>Title</h1><p>Body</p></main>',
+        f'<form id="page"><nav>Menu</nav>{article}<input name="q">Search</form>',
+        "<form><nav>Menu</nav><h1>Title</h1><p>Body</p></form>",
+        f'<p>Site</p><div class="sidebar">{article}</div>',
+        f'{article}<section id="comments"><article>Nice!<article>Thanks</article></article></section>',
+    ]
+    rows = [(i, f"http://h{i}.example/", html) for i, html in enumerate(pages)]
+    got = extract_page_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == dict.fromkeys(range(6), "Title\nBody")
+
+
 def test_common_lines_are_longest():
     r = random.Random(2)
     for _ in range(200):
