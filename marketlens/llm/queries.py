@@ -14,6 +14,7 @@ from marketlens.llm.quality_ranking import learn_ranking, rank_quality
 from marketlens.llm.quality_rules import judge_quality, learn_quality
 from marketlens.llm.repeated_passages import remove_repeated_passages
 from marketlens.llm.sharding import shard_by_size
+from marketlens.llm.source_divergence import source_divergence
 from marketlens.llm.toxicity import learn_toxicity, score_toxicity
 
 SHARDS = 40
@@ -71,3 +72,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses as repeats of earlier passages, and a digest of the words it keeps."""
     cleaned = remove_repeated_passages(_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def divergence_of_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the terms that set each apart."""
+    return source_divergence(_table(spark, folder, "documents"))
