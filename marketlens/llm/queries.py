@@ -16,6 +16,8 @@ from marketlens.llm.repeated_passages import remove_repeated_passages
 from marketlens.llm.sharding import shard_by_size
 from marketlens.llm.source_divergence import source_divergence
 from marketlens.llm.toxicity import learn_toxicity, score_toxicity
+from marketlens.llm.warc import read_records, write_archives
+from marketlens.session import fresh_dir, output_root
 
 SHARDS = 40
 
@@ -77,3 +79,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def divergence_of_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language differ in their words, and the terms that set each apart."""
     return source_divergence(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page written to WARC archives and read back, equal payloads stored once."""
+    return read_records(write_archives(_table(spark, folder, "pages"), fresh_dir(output_root(spark), "archives")))
