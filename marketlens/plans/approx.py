@@ -7,7 +7,9 @@ the map side and only sketches cross the shuffle, however skewed the groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import day_diff, month_start
@@ -16,6 +18,8 @@ from marketlens.operators.filters import DELIVERED
 from marketlens.operators.joins import left_lookup
 from marketlens.plans.abc import billable_lines
 from marketlens.plans.sales import _english_categories
+from marketlens.session import materialize
+from marketlens.sources.files import has_version, latest_version, publish_folder
 from marketlens.sources.tables import MarketTables
 
 # Relative standard deviation of the distinct-count sketches (about 1%).
@@ -86,3 +90,54 @@ def approx_heavy_sellers(t: MarketTables, min_share_pct: float = HEAVY_SHARE_PCT
         "seller_id", percent(F.col("n"), F.col("total")).alias("line_share")
     )
     return shares.where(F.col("line_share") >= min_share_pct)
+
+
+#: Size of the daily buyer sketches, as a power of two: estimates are within about 1.2 % in two of three cases.
+BUYER_SKETCH_SIZE = 13
+DAILY_BUYERS = "daily_buyers"
+
+
+def daily_buyer_sketches(t: MarketTables, known: DataFrame | None = None) -> DataFrame:
+    """One mergeable sketch of the persons who ordered per purchase date: (day, buyers).
+
+    With ``known``, an earlier result, only its last day and later ones are read again.
+    """
+    orders = t.orders.where(F.col("order_purchase_timestamp").isNotNull())
+    last = known.agg(F.max("day")).first()[0] if known is not None else None
+    if last is not None:
+        orders = orders.where(F.col("order_purchase_timestamp") >= F.lit(last).cast("timestamp_ntz"))
+    days = orders.select("customer_id", F.to_date("order_purchase_timestamp").alias("day"))
+    people = days.join(t.customers.select("customer_id", "customer_unique_id"), "customer_id")
+    new = people.groupBy("day").agg(F.hll_sketch_agg("customer_unique_id", BUYER_SKETCH_SIZE).alias("buyers"))
+    return new if last is None else known.where(F.col("day") < F.lit(last)).unionByName(new)
+
+
+def distinct_buyers(sketches: DataFrame, start_date: dt.date, end_date: dt.date) -> DataFrame:
+    """One row: the estimated number of distinct buyers between two dates, both included, from stored sketches."""
+    chosen = sketches.where(F.col("day").between(F.lit(start_date), F.lit(end_date)))
+    return chosen.agg(F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("buyers")), F.lit(0)).cast("double").alias("buyers"))
+
+
+def rolling_active_buyers(t: MarketTables, output_root: str | None = None, windows=(7, 30, 90)) -> DataFrame:
+    """Estimated distinct buyers of the last 7, 30 and 90 days for every calendar day from the first purchase to the last.
+
+    With ``output_root`` the daily sketches are stored there, and later runs add new days to them instead of reading all orders again; orders
+    that arrive for a day before the last stored one are then left out. Any other range of dates can be asked of the stored sketches (``distinct_buyers``).
+    """
+    known = None
+    if output_root and has_version(t.spark, f"{output_root}/{DAILY_BUYERS}"):
+        known = t.spark.read.parquet(latest_version(t.spark, f"{output_root}/{DAILY_BUYERS}"))
+    sketches = daily_buyer_sketches(t, known)
+    if output_root:
+        sketches = t.spark.read.parquet(publish_folder(sketches.write, t.spark, f"{output_root}/{DAILY_BUYERS}", "parquet"))
+    else:
+        sketches = materialize(sketches, DAILY_BUYERS)
+    span = sketches.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first IS NOT NULL")
+    days = span.select(F.explode(F.sequence("first", "last")).alias("day")).join(sketches, "day", "left")
+
+    def buyers(n: int) -> Column:
+        # one small row per day of the calendar span, so a single ordered window is bounded
+        past = Window.orderBy(F.unix_date("day")).rangeBetween(1 - n, 0)
+        return F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("buyers").over(past)), F.lit(0)).cast("double").alias(f"buyers_{n}d")
+
+    return days.select("day", *(buyers(n) for n in windows))

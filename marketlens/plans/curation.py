@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from marketlens.operators.joins import left_flag_join
 from marketlens.session import materialize
-from marketlens.sources.files import publish_folder, publish_set
+from marketlens.sources.files import has_version, latest_version, publish_folder, publish_set
 from marketlens.sources.tables import SCHEMAS, MarketTables
 
 RAW_TABLES = tuple(SCHEMAS)
@@ -120,9 +120,9 @@ def quarantine_order_items(t: MarketTables, output_root: str | None = None) -> D
     """Quarantined order lines with their reason; optionally publish clean and quarantined tables.
 
     With ``output_root`` the labelled lines are written once to the checkpoint
-    folder, then split and published to ``clean_order_items`` and
-    ``quarantined_order_items``; the returned frame reads the published
-    quarantine table.
+    folder, then split and published together as ``clean_order_items`` and
+    ``quarantined_order_items`` in one version of ``order_items``; the returned
+    frame reads the published quarantine table.
     """
     labelled = label_order_items(t)
     if output_root is None:
@@ -131,9 +131,8 @@ def quarantine_order_items(t: MarketTables, output_root: str | None = None) -> D
     labelled = materialize(labelled, "labelled_order_items")
     clean = labelled.where(F.col("reason").isNull()).drop("reason")
     bad = labelled.where(F.col("reason").isNotNull())
-    publish_folder(clean.write, spark, f"{output_root}/clean_order_items", "parquet")
-    version = publish_folder(bad.write, spark, f"{output_root}/quarantined_order_items", "parquet")
-    return spark.read.parquet(version)
+    version = publish_set({"clean_order_items": clean, "quarantined_order_items": bad}, spark, f"{output_root}/order_items")
+    return spark.read.parquet(f"{version}/quarantined_order_items.parquet")
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -209,6 +208,16 @@ def merge_order_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def published_orders(t: MarketTables, output_root: str) -> DataFrame | None:
+    """The merged order table published last under ``output_root``, with the orders placed since then; None if there is none."""
+    folder = f"{output_root}/orders_current"
+    if not has_version(t.spark, folder):
+        return None
+    merged = t.spark.read.parquet(latest_version(t.spark, folder))
+    placed = t.orders.select(UPSERT_COLUMNS[:-1]).distinct().join(merged.select("order_id").hint("merge"), "order_id", "left_anti")
+    return merged.unionByName(placed, allowMissingColumns=True)
+
+
 def order_status_upsert(t: MarketTables, output_root: str | None = None, base: DataFrame | None = None) -> DataFrame:
     """Merge ``order_updates`` into the order table; optionally publish the merged table.
 

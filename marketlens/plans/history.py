@@ -58,3 +58,22 @@ def order_status_history(t: MarketTables, output_root: str | None = None, known:
         return status_periods(changes)
     version = publish_set({CHANGES: changes, HISTORY: status_periods(changes)}, t.spark, f"{output_root}/{HISTORY}")
     return t.spark.read.parquet(f"{version}/{HISTORY}.parquet")
+
+
+def review_order_status(t: MarketTables) -> DataFrame:
+    """Every review with the status its order had when the review was answered, and since when.
+
+    Reviews are laid between the status periods of their order in time and take the last one before them, so no review meets all
+    periods. Both columns are NULL for a review without a time, or one from before the order's first known status.
+    """
+    periods = status_periods(status_changes(t.order_updates))
+    status = F.struct("order_status", F.col("valid_from").alias("status_since")).alias("status")
+    starts = periods.select("order_id", F.col("valid_from").alias("at"), status)
+    review = F.struct("review_id", "review_score", F.col("review_answer_timestamp").alias("answered_at")).alias("review")
+    reviews = t.order_reviews.select("order_id", F.col("review_answer_timestamp").alias("at"), review)
+    # at the same instant the status comes first
+    along = Window.partitionBy("order_id").orderBy("at", F.col("review").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    rows = starts.unionByName(reviews, allowMissingColumns=True).withColumn("status", F.last("status", ignorenulls=True).over(along))
+    return rows.where("review IS NOT NULL").select(
+        "review.review_id", "order_id", "review.review_score", "review.answered_at", "status.order_status", "status.status_since"
+    )

@@ -16,6 +16,7 @@ from marketlens.functions.numeric import percent
 from marketlens.operators.filters import is_billable, is_measurable_delivery
 from marketlens.operators.joins import left_lookup
 from marketlens.plans.abc import billable_lines
+from marketlens.session import materialize
 from marketlens.sources.tables import MarketTables
 
 
@@ -201,3 +202,54 @@ def repeat_purchase_gaps(t: MarketTables) -> DataFrame:
         )
     )
 
+
+
+DIMENSIONS = {"purchase_month": "all_months", "seller_state": "all_states", "category": "all_categories"}
+
+
+def revenue_subtotals(t: MarketTables) -> DataFrame:
+    """Billable orders and revenue by purchase month, seller state and English category, with every subtotal and the grand total.
+
+    A flag per dimension tells rows that sum over it from groups whose value is NULL. Orders are counted anew for every
+    subtotal, as one order may fall into several groups. Revenue is NULL where no line of a group has both amounts.
+    """
+    lines = billable_lines(t, order_columns=("order_purchase_timestamp",))
+    lines = lines.withColumn("purchase_month", month_start(F.col("order_purchase_timestamp")))
+    # one row per order and group of lines before the eight groupings multiply them
+    sold = lines.groupBy("purchase_month", "seller_id", "product_id", "order_id").agg(F.sum("amount").alias("revenue"))
+    sold = left_lookup(left_lookup(sold, _english_categories(t), "product_id"), t.sellers.select("seller_id", "seller_state"), "seller_id")
+    per_order = sold.groupBy(*DIMENSIONS, "order_id").agg(F.sum("revenue").alias("revenue"))
+    return (
+        per_order.cube(*DIMENSIONS)
+        .agg(
+            *((F.grouping(name) == 1).alias(flag) for name, flag in DIMENSIONS.items()),
+            F.count_distinct("order_id").cast("bigint").alias("orders"),
+            F.sum("revenue").cast("decimal(18,2)").alias("revenue"),
+        )
+        .select(*DIMENSIONS, *DIMENSIONS.values(), "orders", "revenue")
+    )
+
+
+def repeat_purchase_survival(t: MarketTables) -> DataFrame:
+    """How likely a person is to have ordered again after so many days, unfinished waits included (Kaplan–Meier).
+
+    Every order starts a wait for the person's next one. The wait after the last order is unfinished and lasts until the
+    newest purchase of all. One row per number of days after which someone came back: waits of at least that length, those that ended there, and the
+    estimated share of waits ended by then.
+    """
+    ended = repeat_purchase_gaps(t).select(F.col("gap_days").alias("days"), F.col("pairs").alias("returned"))
+    orders = t.orders.where(F.col("order_purchase_timestamp").isNotNull())
+    days = orders.select("customer_id", F.to_date("order_purchase_timestamp").alias("day"))
+    last = days.join(t.customers.select("customer_id", "customer_unique_id"), "customer_id").groupBy("customer_unique_id").agg(F.max("day").alias("day"))
+    per_day = materialize(last.groupBy("day").agg(F.count(F.lit(1)).alias("open")), "last_purchase_days")
+    newest = per_day.agg(F.max("day").alias("newest"))
+    still = per_day.crossJoin(F.broadcast(newest)).select(F.datediff("newest", "day").cast("bigint").alias("days"), "open")
+    # at most one row per day of the calendar span from here on
+    lengths = ended.unionByName(still, allowMissingColumns=True).groupBy("days").agg(
+        F.coalesce(F.sum("returned"), F.lit(0)).alias("returned"), (F.coalesce(F.sum("returned"), F.lit(0)) + F.coalesce(F.sum("open"), F.lit(0))).alias("waits")
+    )
+    longer = Window.orderBy(F.desc("days")).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, 0)
+    table = lengths.withColumn("at_risk", F.sum("waits").over(longer)).where("returned > 0")
+    stayed = F.product(1 - F.col("returned") / F.col("at_risk")).over(so_far)
+    return table.select("days", "at_risk", "returned", (1 - stayed).alias("returned_share"))

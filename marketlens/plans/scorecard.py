@@ -136,14 +136,18 @@ def seller_metrics_raw(
     NULL means absent: no billable order, no measurable order, no review or no
     order in the window.
     """
+    return rates(seller_totals(seller_order_pairs(t, start_date, end_date), grain))
+
+
+def seller_totals(pairs: DataFrame, grain: str = "item") -> DataFrame:
+    """Sums per seller_id from which all four metrics follow; those of separate orders add up."""
     if grain not in ("item", "order"):
         raise ValueError("grain must be 'item' or 'order'")
-    pairs = seller_order_pairs(t, start_date, end_date)
     if grain == "item":
         on_time_n, cancel_n = F.sum("on_time_pairs"), F.sum("cancelled_pairs")
     else:
         on_time_n, cancel_n = F.count_if(F.col("on_time")), F.count_if(F.col("cancelled"))
-    agg = pairs.groupBy("seller_id").agg(
+    return pairs.groupBy("seller_id").agg(
         F.count_if(F.col("billable")).alias("total_orders"),
         F.sum("revenue").alias("revenue"),
         on_time_n.alias("on_time_n"),
@@ -153,7 +157,11 @@ def seller_metrics_raw(
         F.sum("review_sum").alias("review_sum"),
         F.sum("review_n").alias("review_n"),
     )
-    return agg.select(
+
+
+def rates(totals: DataFrame) -> DataFrame:
+    """The four metrics of each seller from its totals."""
+    return totals.select(
         "seller_id",
         F.when(F.col("total_orders") > 0, F.col("total_orders")).alias("total_orders"),
         F.when(F.col("total_orders") > 0, F.col("revenue")).alias("total_revenue"),
@@ -215,8 +223,12 @@ def seller_metrics(
     """Every sellers row (of the state, if given) with its metrics, absent ones 0."""
     sellers = filter_seller_state(t.sellers.select("seller_id", "seller_city", "seller_state"), seller_state)
     t = t.with_frames(order_items=lines_of_state(t.order_items, t.sellers, seller_state))
-    m = seller_metrics_raw(t, start_date, end_date, grain).where(F.col("seller_id").isNotNull())
-    joined = sellers.join(m, "seller_id", "left")
+    return with_metrics(sellers, seller_metrics_raw(t, start_date, end_date, grain))
+
+
+def with_metrics(sellers: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Every row of ``sellers`` with its metrics, absent ones 0."""
+    joined = sellers.join(metrics.where(F.col("seller_id").isNotNull()), "seller_id", "left")
     return joined.select(
         "seller_id",
         "seller_city",
@@ -395,7 +407,7 @@ def seller_scorecard_monthly(t: MarketTables) -> DataFrame:
         round_half_away(percent(F.col("on_time_n"), F.col("measurable_orders")), 2).alias("on_time_rate_pct"),
         round_half_away(percent(F.col("cancel_n"), F.col("window_orders")), 2).alias("cancellation_rate_pct"),
     )
-    reviews = seller_metrics_raw(t).select("seller_id", "avg_review_score").where(F.col("seller_id").isNotNull())
+    reviews = seller_review_score(t).where(F.col("seller_id").isNotNull())
     sellers = t.sellers.select("seller_id", "seller_city", "seller_state").join(reviews, "seller_id", "left")
     # Months are bounded by the calendar span, so the month list is broadcast.
     grid = sellers.crossJoin(F.broadcast(months))

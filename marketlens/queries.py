@@ -31,6 +31,7 @@ from marketlens.plans import (
     run,
     sales,
     scorecard,
+    scorecard_refresh,
     validation,
 )
 from marketlens.session import output_root
@@ -47,6 +48,11 @@ def _t(spark: SparkSession, location: str) -> MarketTables:
     return MarketTables(spark, location)
 
 
+def _own_folder(spark: SparkSession, location: str) -> str:
+    """A folder for what is kept of one location: feeds of different places never mix."""
+    return f"{output_root(spark)}/curated/{sha256(location.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 # Seller scorecard family.
 def seller_scorecard(spark: SparkSession, location: str) -> DataFrame:
     return scorecard.seller_scorecard(_t(spark, location))
@@ -251,7 +257,9 @@ def quarantine_order_items(spark: SparkSession, location: str) -> DataFrame:
 
 
 def order_status_upsert(spark: SparkSession, location: str) -> DataFrame:
-    return curation.order_status_upsert(_t(spark, location), output_root(spark) + "/curated")
+    """The order table published before for this location, brought up to date with its feed."""
+    t, root = _t(spark, location), _own_folder(spark, location)
+    return curation.order_status_upsert(t, root, curation.published_orders(t, root))
 
 
 # Approximate aggregates.
@@ -367,12 +375,33 @@ def order_line_facts(spark: SparkSession, location: str) -> DataFrame:
     return facts.order_line_facts(_t(spark, location), output_root(spark) + "/curated")
 
 
+def seller_scorecard_refresh(spark: SparkSession, location: str) -> DataFrame:
+    """The scorecard published before for this location, brought up to date with its feed."""
+    return scorecard_refresh.seller_scorecard_refresh(_t(spark, location), _own_folder(spark, location))
+
+
 def order_status_history(spark: SparkSession, location: str) -> DataFrame:
     """The history published before for this location, brought up to date with its feed."""
-    # a folder for each location: feeds of different places never mix
-    root = f"{output_root(spark)}/curated/{sha256(location.rstrip('/').encode()).hexdigest()[:16]}"
+    root = _own_folder(spark, location)
     return history.order_status_history(_t(spark, location), root, history.published_changes(spark, root))
 
 
 def curated_refresh_run(spark: SparkSession, location: str) -> DataFrame:
     return refresh.curated_refresh(_t(spark, location), output_root(spark) + "/refresh")
+
+
+def review_order_status(spark: SparkSession, location: str) -> DataFrame:
+    return history.review_order_status(_t(spark, location))
+
+
+def revenue_subtotals(spark: SparkSession, location: str) -> DataFrame:
+    return sales.revenue_subtotals(_t(spark, location))
+
+
+def repeat_purchase_survival(spark: SparkSession, location: str) -> DataFrame:
+    return sales.repeat_purchase_survival(_t(spark, location))
+
+
+def rolling_active_buyers(spark: SparkSession, location: str) -> DataFrame:
+    """Rolling buyer counts from the daily sketches stored before for this location, with new days added."""
+    return approx.rolling_active_buyers(_t(spark, location), _own_folder(spark, location))

@@ -56,7 +56,7 @@ def test_quarantine_and_clean_lines_partition_the_input(spark, odd):
     t = MarketTables(spark, odd)
     out = tempfile.mkdtemp(prefix="quarantine-")
     bad = curation.quarantine_order_items(t, out)
-    clean = spark.read.parquet(latest_version(spark, f"{out}/clean_order_items"))
+    clean = spark.read.parquet(f"{latest_version(spark, f'{out}/order_items')}/clean_order_items.parquet")
     assert clean.count() + bad.count() == t.order_items.count()
     assert clean.unionByName(bad.drop("reason")).exceptAll(t.order_items).count() == 0
 

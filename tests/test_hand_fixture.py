@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from marketlens.plans import abc, cohorts, delivery, quality, reports, scorecard, validation
-from tests.hand_fixture import CUSTOMERS, ITEMS, ORDERS, hand_tables
+from tests.hand_fixture import CUSTOMERS, ITEMS, ORDERS, hand_tables, ts
 
 
 @pytest.fixture(scope="module")
@@ -233,3 +233,66 @@ def test_future_purchases_only_warn(t):
     assert row["passed"] is True and "warning" in row["detail"]
     early = validation.check_date_range(t, earliest=dt.date(2018, 1, 2), today=dt.date(2020, 1, 1)).collect()[0]
     assert early["passed"] is False
+
+
+def test_first_orders_and_returns_by_hand(spark):
+    # 14 orders again at the same instant, 11's order is sent twice, 15 first orders without a time; 12 has no city
+    orders = [
+        (1, 11, "delivered", "01-01 23:00", None, None),
+        (1, 11, "delivered", "01-01 23:00", None, None),
+        (4, 14, "delivered", "01-20 08:00", None, None),
+        (3, 14, "delivered", "01-20 08:00", None, None),
+        (6, 15, "delivered", None, None, None),
+        (5, 15, "delivered", "02-10 12:00", None, None),
+        (7, 15, "delivered", "04-11 00:30", None, None),
+        (8, 15, "DELIVERED", "02-11 12:00", None, None),
+        (9, 12, "delivered", "01-02 10:00", None, None),
+        (10, 12, "delivered", "01-03 10:00", None, None),
+        (11, None, "delivered", "01-03 10:00", None, None),
+    ]
+    customers = [(11, 21, "100", "x", "SP"), (12, 22, "100", None, "SP"), (14, 23, "200", "y", "RJ"), (15, 25, "300", "z", None)]
+    t1 = hand_tables(spark, orders=orders, customers=customers)
+    jan, feb = dt.date(2018, 1, 1), dt.date(2018, 2, 1)
+    first = {r[0]: r[1:] for r in rows(cohorts.first_orders_report(t1), "customer_unique", "first_order_id", "first_order_ts", "cohort_month")}
+    assert first == {
+        "100_x": (1, ts("01-01 23:00"), jan),
+        "200_y": (3, ts("01-20 08:00"), jan),
+        "300_z": (5, ts("02-10 12:00"), feb),
+        None: (9, ts("01-02 10:00"), jan),
+    }
+    activity = rows(cohorts.customer_return_activity(t1), "customer_unique", "second_order_ts", "days_to_return", "retained_30d", "retained_60d", "retained_90d")
+    assert {r[0]: r[1:] for r in activity} == {
+        "100_x": (None, None, 0, 0, 0),
+        "200_y": (ts("01-20 08:00"), 0, 1, 1, 1),
+        "300_z": (ts("04-11 00:30"), 60, 0, 1, 1),
+        None: (None, None, 0, 0, 0),
+    }
+
+
+def test_chart_data_by_hand(spark, t):
+    columns = ("seller_state", "avg_composite_score", "total_revenue", "seller_count")
+    assert rows(reports.state_chart_data(scorecard.seller_scorecard(t)), *columns) == [("SP", 0.78125, 825.0, 2), ("RJ", 0.2625, 175.0, 1), ("MG", 0.15, 0.0, 1)]
+    card = spark.createDataFrame([("A", 0.5, 1.0), (None, 0.5, 2.0), (None, 0.25, 0.5), ("B", 0.375, None)], "seller_state string, composite_score double, total_revenue double")
+    # equal scores go by state, NULL first
+    assert rows(reports.state_chart_data(card), *columns) == [("A", 0.5, 1.0, 1), (None, 0.375, 2.5, 2), ("B", 0.375, None, 1)]
+    with pytest.raises(ValueError, match="composite_score"):
+        reports.state_chart_data(card.drop("composite_score"))
+
+
+def test_delivery_times_by_hand(spark):
+    orders = [
+        (1, 11, "delivered", "01-01 23:00", "01-02 01:00", "01-10 00:00"),
+        (1, 11, "delivered", "01-01 23:00", "01-02 01:00", "01-10 00:00"),  # sent twice
+        (2, 12, "delivered", None, "02-10 18:00", "02-09 00:00"),
+        (3, 13, "shipped", "01-03 10:00", "01-20 09:00", "01-15 00:00"),
+        (4, 99, "delivered", "01-03 10:00", "01-20 09:00", "01-15 00:00"),
+        (6, 15, "delivered", "02-10 12:00", None, "02-20 00:00"),
+    ]
+    items = [(1, 41, 31, "1", "1"), (1, 41, 33, "1", None), (2, 41, 32, "1", "1"), (2, 41, None, "1", "1"), (3, 41, 32, "1", "1"), (4, 41, 32, "1", "1"), (6, 41, 32, "1", "1")]
+    got = rows(delivery.item_delivery_times(hand_tables(spark, orders=orders, items=items)), "order_id", "seller_id", "seller_state", "customer_state", "actual_days", "estimated_days", "days_early_late")
+    assert sorted(got, key=repr) == [(1, 31, "SP", "SP", 1, 9, 8)] * 2 + [(1, 33, "RJ", "SP", 1, 9, 8)] * 2 + [(2, 32, "SP", "SP", None, None, -1)]
+
+
+def test_daily_orders_by_hand(spark):
+    orders = [(1, 11, None, "01-01 00:00", None, None), (1, 11, None, "01-01 00:00", None, None), (2, 11, "canceled", "01-01 23:59", None, None), (3, 11, "x", None, None, None), (4, 11, "x", "01-03 10:00", None, None)]
+    assert sorted(rows(quality.daily_orders(hand_tables(spark, orders=orders)), "order_date", "orders")) == [(dt.date(2018, 1, 1), 3), (dt.date(2018, 1, 3), 1)]
