@@ -8,7 +8,8 @@ Differencing alone errs on hosts with a single page and on articles that quote o
 markup is checked as well: lines inside an ``article`` or ``main`` element are never deleted for being
 shared, and lines in navigation, adverts, comments and the like are always deleted. Some sites put a form or an
 element named like furniture around the whole page: an article in a form counts as any other, and where a page marks
-no article elsewhere, what such wrappers hold is its text if it is longer than the text outside.
+no article elsewhere, what such wrappers hold is its text if it is longer than the text outside. Furniture inside an article
+goes too, unless the article holds nothing else.
 """
 
 from __future__ import annotations
@@ -36,6 +37,10 @@ _AROUND_NAMES = set(
     " footer header masthead menu modal nav navbar navigation newsletter notice notices popup promo related"
     " replies search share sharing sidebar social sponsor sponsored subscribe toolbar".split()
 )
+#: Parts of names that mark adverts and comments wherever they stand, as in ``ad-slot`` or ``comment-list``.
+_ADVERT_PARTS = set("ad ads advert adverts advertisement advertising sponsored".split())
+_COMMENT_PARTS = set("comment comments disqus replies".split())
+_PART = re.compile(r"[-_]+")
 _MAIN_NAMES = {"main", "main-content", "main_content", "maincontent"}
 _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike"
@@ -48,13 +53,31 @@ _PIECE = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_INSIDE, _AROUND_IT, _OPEN, _FORM, _WRAPPED = 1, 2, 0, 3, 4
+_INSIDE, _AROUND_IT, _OPEN, _FORM, _WRAPPED, _DOUBTFUL = 1, 2, 0, 3, 4, 5
+
+
+def _place(tag: str, where: int, names: set[str], unwanted: bool) -> int:
+    """Where the text of a block lies, given where the block lies, its names and whether these mark an advert or comments."""
+    if tag == "main":
+        return _INSIDE
+    if unwanted:
+        return _AROUND_IT
+    if tag == "article" and where in (_OPEN, _FORM, _INSIDE, _DOUBTFUL):
+        return _INSIDE  # whatever its names
+    if tag in _AROUND or names & _AROUND_NAMES or (tag == "header" and where not in (_INSIDE, _WRAPPED)):
+        # a name alone may also be that of the only part with text
+        return _DOUBTFUL if where in (_INSIDE, _DOUBTFUL) and tag not in _AROUND else _AROUND_IT
+    if where in (_AROUND_IT, _WRAPPED):
+        return _WRAPPED if tag == "article" else where
+    if tag == "form":
+        return _FORM
+    return _INSIDE if names & _MAIN_NAMES else where
 
 
 def page_lines(html: str) -> list[tuple[str, int]]:
     """The text lines of a page, one per block, each with where it lies.
 
-    That is in an article, around one, in a form, in an article inside furniture, or open.
+    That is in an article, around one, in a form, in an article inside furniture, in furniture inside an article, or open.
     """
     lines: list[tuple[str, int]] = []
     text: list[str] = []
@@ -70,32 +93,33 @@ def page_lines(html: str) -> list[tuple[str, int]]:
     for piece in _PIECE.finditer(html):
         closing, tag = piece[2], (piece[3] or "").lower()
         if not tag:
-            if piece[0][0] != "<" or piece[0] == "<":
+            hidden = stack and stack[-1][0] in _INLINE and stack[-1][1] == _AROUND_IT
+            if not hidden and (piece[0][0] != "<" or piece[0] == "<"):
                 text.append(piece[0])
             continue
         if tag not in _INLINE:
             end_line()
+            if stack and stack[-1][0] == "p":  # a block ends the paragraph before it
+                stack.pop()
         if tag in _VOID:
             continue
         if closing:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if depth is not None:
                 del stack[depth:]
-        elif tag not in _INLINE and tag != "p":
-            where = stack[-1][1] if stack else _OPEN
-            names = {w for m in _NAMED.finditer(piece[4]) for w in (m[1] or m[2] or m[3] or "").lower().split()}
-            if tag == "main":
-                where = _INSIDE
-            elif tag not in ("html", "body"):
-                if tag in _AROUND or names & _AROUND_NAMES or (tag == "header" and where not in (_INSIDE, _WRAPPED)):
-                    where = _AROUND_IT
-                elif where in (_AROUND_IT, _WRAPPED):
-                    where = _WRAPPED if tag == "article" else where
-                elif tag == "form":
-                    where = _FORM
-                elif tag == "article" or names & _MAIN_NAMES:
-                    where = _INSIDE
-            stack.append((tag, where))
+            continue
+        where = stack[-1][1] if stack else _OPEN
+        names = {w for m in _NAMED.finditer(piece[4]) for w in (m[1] or m[2] or m[3] or "").lower().split()}
+        parts = {part for name in names for part in _PART.split(name)}
+        advert = not parts.isdisjoint(_ADVERT_PARTS)
+        if tag in _INLINE:
+            # others need no place of their own, but for those inside one of the same kind
+            if advert or any(name == tag for name, _ in stack):
+                stack.append((tag, _AROUND_IT if advert else where))
+            continue
+        if tag not in ("html", "body"):
+            where = _place(tag, where, names, advert or not parts.isdisjoint(_COMMENT_PARTS))
+        stack.append((tag, where))
     end_line()
     return lines
 
@@ -162,6 +186,8 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lines = page_lines(html.as_py() or "")
             deleted = {i for part in shared.as_py() or () for i in part}
             marked = any(where == _INSIDE for _, where in lines)
+            if not marked and any(where == _DOUBTFUL for _, where in lines):
+                marked, lines = True, [(line, _INSIDE if where == _DOUBTFUL else where) for line, where in lines]
             wrapped = sum(len(line) for line, where in lines if where in (_FORM, _WRAPPED))
             unwrapped = sum(len(line) for line, where in lines if where == _OPEN)
             text = () if marked else (_FORM, _WRAPPED) if wrapped > unwrapped else (_OPEN,)

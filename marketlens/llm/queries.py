@@ -20,12 +20,19 @@ from marketlens.llm.warc import read_records, write_archives
 from marketlens.session import fresh_dir, output_root
 
 SHARDS = 40
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _led_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same columns with doc_id and these in front."""
+    first = ["doc_id", *columns]
+    return rows.select(*first, *(c for c in rows.columns if c not in first))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain a benchmark item, with the place and similarity of the passage."""
     return find_benchmark_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
@@ -34,7 +41,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents dealt to 40 shards of near-equal bytes."""
     dealt = shard_by_size(_table(spark, folder, "documents"), SHARDS)
-    return dealt.select("*", F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard"))
+    dealt = dealt.withColumn("law", F.lit("bytes")).withColumn("grown_shard", F.lit(None).cast("int"))
+    return dealt.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +53,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document judged by fixed rules and the learned quality model."""
     docs = _table(spark, folder, "documents")
-    return judge_quality(docs, learn_quality(docs, _table(spark, folder, "labels")))
+    return _led_by(judge_quality(docs, learn_quality(docs, _table(spark, folder, "labels"))), *COUNTS, "base_failed", "kept")
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,13 +69,15 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity scores of all documents, with the labels and similarities of the nearest examples."""
     docs = _table(spark, folder, "documents")
-    return score_toxicity(docs, learn_toxicity(docs, _table(spark, folder, "labels"))).withColumn("held_out", held_out())
+    scored = score_toxicity(docs, learn_toxicity(docs, _table(spark, folder, "labels"))).withColumn("held_out", held_out())
+    return _led_by(scored, "held_out", "score", "predicted")
 
 
 def document_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Quality scores of all documents, learned from preferences between labelled ones."""
     docs = _table(spark, folder, "documents")
-    return rank_quality(docs, learn_ranking(docs, _table(spark, folder, "labels"))).withColumn("held_out", held_out())
+    scored = rank_quality(docs, learn_ranking(docs, _table(spark, folder, "labels"))).withColumn("held_out", held_out())
+    return _led_by(scored, "held_out", "score", "predicted")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

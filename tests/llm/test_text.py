@@ -43,6 +43,18 @@ def test_articles_inside_layout_wrappers_are_found(spark):
     assert {r.page_id: r.text for r in got} == dict.fromkeys(range(6), "Title\nBody")
 
 
+def test_adverts_and_comments_inside_articles_go(spark):
+    pages = [
+        '<article><h1>Title</h1><div class="ad-slot">Buy</div><p class="ad">Buy <b>now</b><p>Body</p><ol class="comment-list"><li>Nice!</ol></article>',
+        '<article class="social"><h1>Title</h1><p>Bo<span class="top_ads">Buy <span>now</span> or</span>dy</p></article>',
+        '<header>Site</header><main><section class="search"><h1>Title</h1><p>Body</p></section></main>',
+        '<main><h1>Title</h1><div class="search">Search</div><p>Body</p><article class="comment">Nice!</article></main>',
+    ]
+    rows = [(i, f"http://h{i}.example/", html) for i, html in enumerate(pages)]
+    got = extract_page_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == dict.fromkeys(range(4), "Title\nBody")
+
+
 def test_common_lines_are_longest():
     r = random.Random(2)
     for _ in range(200):
