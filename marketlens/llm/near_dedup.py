@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.words import mix, seeds, shingle_sets, text_slices
@@ -36,6 +36,10 @@ SMALL_NODE = 48
 #: Pairs whose sketches agree less than this share below the wanted similarity are not verified:
 #: five standard deviations of a 64-token sketch.
 SKETCH_MARGIN = 0.25
+#: Cells in which the shingles of crowds are counted, as a power of two (16 MB).
+CELL_BITS = 22
+#: Documents close to a template are compared in blocks of about this many.
+CROWD_BLOCK = 1024
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
@@ -177,63 +181,105 @@ def _links(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> Da
     )
 
 
-def _shingles(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
-    """One row per document and distinct shingle."""
-    for batch in batches:
-        rows = pa.Table.from_batches([batch]).select(["doc_id", "label"])
-        for texts in text_slices(batch["text"]):
-            sets = list(shingle_sets(texts.lowered(), shingle))
-            size = np.array([len(own) for own in sets])
-            at = np.repeat(np.arange(len(sets)) + texts.first, size)
-            own = rows.take(pa.array(at))
-            own = own.append_column("size", pa.array(np.repeat(size, size), pa.int64()))
-            yield from own.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64))).combine_chunks().to_batches()
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+
 
+def _counts(batches: Iterator[pa.RecordBatch], shingle: int) -> Iterator[pa.RecordBatch]:
+    """How many documents have a shingle in each cell."""
+    for batch in batches:
+        sets = [own for texts in text_slices(batch["text"]) for own in shingle_sets(texts.lowered(), shingle)]
+        cell, n = np.unique(_cells(np.concatenate(sets)), return_counts=True) if sets else (np.zeros(0, np.int64),) * 2
+        yield pa.RecordBatch.from_arrays([pa.array(cell, pa.int64()), pa.array(n, pa.int64())], ["cell", "n"])
 
-def _crowd_pairs(texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """All pairs (a, b) with different labels that may be similar enough, by their rarest shingles.
 
-    With the shingles of all documents in one order, a pair at similarity t shares one among the first
-    1 - t of the larger set and the first (1 - t) / (1 + t) of the smaller one, plus one each. Rare shingles come first, so
-    those of a template that a crowd below t shares lie behind the smaller part, and its documents don't all meet.
-    ``texts`` needs doc_id, label and text.
+def _rare_and_common(batches: Iterator[pa.RecordBatch], shingle: int, percent: int, often) -> Iterator[pa.RecordBatch]:
+    """Per document, its rarest shingles (as ``rare``), or all its common ones if they alone may make it similar to another."""
+    for batch in batches:
+        rows = []
+        ids, labels = batch["doc_id"].to_pylist(), batch["label"].to_pylist()
+        sets = (own for texts in text_slices(batch["text"]) for own in shingle_sets(texts.lowered(), shingle))
+        for doc_id, label, own in zip(ids, labels, sets, strict=True):
+            n = often.value[_cells(own)]
+            order = np.lexsort((own, n))
+            own, n, size = own[order], n[order], len(own)
+            least = -(-percent * size // 100)
+            # if the other set is no smaller, even more must be shared
+            early = size + 1 + (-2 * percent * size // (100 + percent))
+            first = np.flatnonzero((n[: size - least + 1] > 1) & (n[: size - least + 1] <= SMALL_NODE))
+            common = own[n > SMALL_NODE]
+            rows.append((doc_id, label, size, own[first].view(np.int64), first < early, common.view(np.int64) if len(common) >= least else None))
+        columns = list(zip(*rows, strict=True)) or [[]] * 6
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64())]
+        yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], ["doc_id", "label", "size", "rare", "early", "common"])
+
+
+def _matrix(sets: list[np.ndarray], known: np.ndarray) -> np.ndarray:
+    """Which of the ``known`` shingles each set has, as zeros and ones."""
+    out = np.zeros((len(sets), len(known)), np.float32)
+    for row, own in zip(out, sets, strict=True):
+        row[np.searchsorted(known, np.intersect1d(own, known, assume_unique=True))] = 1
+    return out
+
+
+def _common_links(rows: pa.Table, percent: int) -> pa.Table:
+    """Links of a block of asked documents to a part of the crowd, one for each document and label."""
+    asked = rows["asked"].to_numpy()
+    doc, label, size = (rows[c].to_numpy() for c in ("doc_id", "label", "size"))
+    sets = [x.values.to_numpy() for x in rows["common"]]
+    x, y = np.flatnonzero(asked), np.flatnonzero(~asked)
+    links = set()
+    if len(x) and len(y):
+        every = np.unique(np.concatenate([sets[i] for i in x]))
+        both = np.zeros((len(x), len(y)), np.float32)
+        for at in range(0, len(every), 4096):
+            part = every[at : at + 4096]
+            both += _matrix([sets[i] for i in x], part) @ _matrix([sets[i] for i in y], part).T
+        alike = (100 + percent) * both >= percent * (size[x][:, None] + size[y][None, :])
+        i, j = np.nonzero(alike & (label[x][:, None] != label[y][None, :]))
+        links = set({(doc[x[a]], label[y[b]]): (doc[x[a]], doc[y[b]]) for a, b in zip(i, j, strict=True)}.values())
+    return pa.table({"a": pa.array([int(min(p)) for p in links], pa.int64()), "b": pa.array([int(max(p)) for p in links], pa.int64())})
+
+
+def _crowd_pairs(texts: DataFrame, shingle: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """All pairs with different labels that may be similar enough, and links that are certain already.
+
+    Shingles are rare if at most ``SMALL_NODE`` of the documents have them. Sort each set from rare to common: two similar sets then
+    share one of their first 1 - t shingles, and one of the first (1 - t) / (1 + t) of the smaller set, plus one each. If that one is rare, a join on
+    rare shingles proposes the pair, and no document meets more than ``SMALL_NODE`` others there. If two sets share common shingles only,
+    these must fill t of both. Such documents lie close to a template; those outside the largest label are compared with all of them, block by
+    block, on their common shingles alone, which gives exact links and leaves nothing to verify. ``texts`` needs doc_id, label and text.
     """
-    every = materialize(
-        texts.select("doc_id", "label", "text").mapInArrow(
-            lambda batches: _shingles(batches, shingle), "doc_id long, label long, size long, shingle long"
-        ),
-        "dedup_shingles",
-    )
-    often = materialize(every.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "dedup_shingle_counts")
-    own = Window.partitionBy("doc_id")
-    # shingles of a single document come first in the order, and no pair shares them
-    single = F.col("size") - F.count(F.lit(1)).over(own)
-    ranked = every.join(often, "shingle").withColumn("place", single + F.row_number().over(own.orderBy("n", "shingle")))
-    first = materialize(
-        ranked.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100 - 1e-9) + 1).select(
-            "shingle",
-            "doc_id",
-            "label",
-            "size",
-            (F.col("place") <= F.col("size") - F.ceil(F.col("size") * 2 * percent / (100 + percent) - 1e-9) + 1).alias("early"),
-        ),
-        "dedup_rare_shingles",
-    )
-    # the label with the most documents at a shingle meets only the others, so linked groups cost no comparisons
-    labels = first.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("n"), F.max("early").alias("early"))
-    top = labels.groupBy("shingle").agg(
-        F.max_by("label", F.struct("n", "label")).alias("top"), F.count(F.lit(1)).alias("labels"), F.max("early").alias("any_early")
+    spark = texts.sparkSession
+    counted = texts.select("text").mapInArrow(lambda batches: _counts(batches, shingle), "cell long, n long")
+    counted = counted.groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+    # one number for each of a fixed number of cells: never too low, so no shingle passes as rarer than it is
+    often = np.ones(1 << CELL_BITS, np.int32)
+    often[counted["cell"].to_numpy()] = np.minimum(counted["n"].to_numpy(), np.iinfo(np.int32).max)
+    known = spark.sparkContext.broadcast(often)
+    rows = texts.select("doc_id", "label", "text").mapInArrow(
+        lambda batches: _rare_and_common(batches, shingle, percent, known),
+        "doc_id long, label long, size long, rare array<long>, early array<boolean>, common array<long>",
     )
-    shared = top.where("labels > 1 AND any_early").select("shingle", "top")
-    rows = materialize(first.join(shared, "shingle").withColumn("in_top", F.col("label") == F.col("top")).drop("top"), "dedup_shared")
+    rows = materialize(rows, "dedup_rare_shingles")
+    first = rows.select("doc_id", "label", "size", F.explode(F.arrays_zip("rare", "early")).alias("x")).select("doc_id", "label", "size", "x.*")
+    x, y = first.where("early").alias("x"), first.alias("y")
+    fits = (F.col("x.size") <= F.col("y.size")) & (F.col("x.size") * 100 >= F.col("y.size") * percent)
+    on = (F.col("x.rare") == F.col("y.rare")) & (F.col("x.label") != F.col("y.label")) & fits
+    pairs = x.join(y, on).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct()
+
+    close = rows.where("common IS NOT NULL").select("doc_id", "label", "size", "common")
+    top = close.groupBy("label").count().orderBy(F.desc("count"), "label").first()
+    others = close.where(F.col("label") != (top.label if top else None))
+    blocks, parts = (max(1, -(-df.count() // CROWD_BLOCK)) for df in (others, close))
 
-    def met(smaller: DataFrame, larger: DataFrame) -> DataFrame:
-        x, y = smaller.where("early").alias("x"), larger.alias("y")
-        fits = (F.col("x.size") <= F.col("y.size")) & (F.col("x.size") * 100 >= F.col("y.size") * percent)
-        on = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label")) & fits
-        return x.join(y, on).select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+    def dealt(df: DataFrame, own: str, n: int, each: str, times: int) -> DataFrame:
+        block = F.pmod(F.xxhash64("doc_id"), F.lit(n)).alias(own)
+        return df.select("*", block, F.explode(F.sequence(F.lit(0), F.lit(times - 1))).alias(each), F.lit(own == "block").alias("asked"))
 
-    return met(rows.where("NOT in_top"), rows).unionByName(met(rows.where("in_top"), rows.where("NOT in_top"))).distinct()
+    met = dealt(others, "block", blocks, "part", parts).unionByName(dealt(close, "part", parts, "block", blocks))
+    links = met.groupBy("block", "part").applyInArrow(lambda table: _common_links(table, percent), "a long, b long")
+    return pairs, links
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -290,8 +336,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     members = materialize(crowds.join(mixed, "crowd", "left_semi").select("doc_id", "label").distinct(), "dedup_crowds")
     if not members.isEmpty():
         texts = materialize(docs.join(members.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "dedup_texts")
-        pairs = materialize(_crowd_pairs(texts, shingle, percent), "dedup_pairs")
-        labels = joined(labels, materialize(_links(pairs, texts, shingle, percent), "dedup_links"))
+        pairs, close = _crowd_pairs(texts, shingle, percent)
+        links = _links(materialize(pairs, "dedup_pairs"), texts, shingle, percent)
+        labels = joined(labels, materialize(links.unionByName(close), "dedup_links"))
 
     grouped = classes.join(labels, F.col("class_id") == F.col("doc_id"), "left").select(
         "digest", "digest2", F.coalesce("label", "class_id").alias("component_id")

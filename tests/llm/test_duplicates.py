@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from marketlens.llm.decontamination import find_benchmark_items
-from marketlens.llm.near_dedup import near_duplicates
+from marketlens.llm.near_dedup import SMALL_NODE, _crowd_pairs, near_duplicates
 from marketlens.llm.repeated_passages import remove_repeated_passages
 from tests.llm.conftest import SCHEMA, prose
 
@@ -64,6 +64,35 @@ def test_pairs_inside_a_crowd_with_one_template(spark):
     assert {x.doc_id: x.component_id for x in got} == {i: i // 2 * 2 for i in range(1600)}
 
 
+def _edited(n, words=70, again=True):
+    """Copies of one text in which one to eight words differ; with ``again``, half of the new words come in several copies."""
+    template, r = prose(5, words).split(), random.Random(n)
+    rows = []
+    for i in range(n):
+        own = list(template)
+        for at in r.sample(range(words), i % 8 + 1):
+            own[at] = r.choice([f"w{i}x{at}", f"often{at}" if again else f"v{i}x{at}"])
+        rows.append((i, " ".join(own), *[None] * 5))
+    return rows
+
+
+def test_crowd_of_edited_copies_matches_all_pairs(spark):
+    rows = _edited(300)
+    got = near_duplicates(spark.createDataFrame(rows, SCHEMA), shingle=4).collect()
+    assert {r.doc_id: r.component_id for r in got} == _components(rows, 4, 80)
+
+
+def test_pairs_grow_with_the_copies_not_their_square(spark):
+    found = {}
+    for again in (False, True):
+        for n in (600, 1200):
+            # as after the first links: texts with few edits are one group, the others are alone
+            docs = spark.createDataFrame(_edited(n, 200, again), SCHEMA).selectExpr("doc_id", "if(doc_id % 8 < 3, 0, doc_id) AS label", "text")
+            found[again, n] = sum(part.count() for part in _crowd_pairs(docs, 5, 80))
+    assert found[False, 1200] < 3 * found[False, 600] + 100
+    assert all(pairs < SMALL_NODE * n for (_, n), pairs in found.items())
+
+
 def test_repeated_passages_match_brute_force(odd_docs, odd_rows):
     got = {r.doc_id: r for r in remove_repeated_passages(odd_docs).collect()}
     seen = set()
