@@ -83,14 +83,11 @@ def test_crowd_of_edited_copies_matches_all_pairs(spark):
 
 
 def test_pairs_grow_with_the_copies_not_their_square(spark):
-    found = {}
-    for again in (False, True):
+    for again, most in ((False, 1), (True, SMALL_NODE)):
         for n in (600, 1200):
             # as after the first links: texts with few edits are one group, the others are alone
             docs = spark.createDataFrame(_edited(n, 200, again), SCHEMA).selectExpr("doc_id", "if(doc_id % 8 < 3, 0, doc_id) AS label", "text")
-            found[again, n] = sum(part.count() for part in _crowd_pairs(docs, 5, 80))
-    assert found[False, 1200] < 3 * found[False, 600] + 100
-    assert all(pairs < SMALL_NODE * n for (_, n), pairs in found.items())
+            assert sum(part.count() for part in _crowd_pairs(docs, 5, 80)) < most * n
 
 
 def test_repeated_passages_match_brute_force(odd_docs, odd_rows):
