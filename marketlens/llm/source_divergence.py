@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from marketlens.session import materialize
 
-#: Runs of ASCII letters and of characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-#: Stands between language and term; no term holds it.
+#: What stands between terms, which are runs of ASCII letters and of characters beyond ASCII.
+NO_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Stands between a language, in hexadecimal digits, and a term; neither holds it.
 BETWEEN = "\t"
 #: Added to every count, so that an absent term has a share above zero.
 PRIOR = 2
@@ -31,19 +31,23 @@ _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def _term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
     """Occurrences of each kept term per language and source, and the vocabulary as (at, lang, term)."""
-    found = F.regexp_extract_all(F.translate("text", _CAPITALS, _SMALL), F.lit(TERM), F.lit(0))
-    terms = docs.select("lang", "source", F.transform(found, lambda x: F.concat("lang", F.lit(BETWEEN), x)).alias("terms"))
-    # an empty term in enough rows of its own: a vocabulary may not be empty
+    text = F.concat(F.lit(" "), F.translate("text", _CAPITALS, _SMALL))
+    marked = F.regexp_replace(text, F.lit(NO_TERM), F.concat(F.lit(" "), F.hex("lang"), F.lit(BETWEEN)))
+    terms = docs.select("source", F.split(marked, " ").alias("terms"))
+    # one more empty term in enough rows of its own: a vocabulary may not be empty
     filler = docs.sparkSession.range(min_docs).select(F.array(F.lit("")).alias("terms"))
     counter = CountVectorizer(inputCol="terms", outputCol="counts", minDF=min_docs, vocabSize=2**31 - 1)
     model = counter.fit(terms.select("terms").unionByName(filler))
-    names = [(at, *name.rpartition(BETWEEN)[::2]) for at, name in enumerate(model.vocabulary) if name]
+    # empty terms come from the ends of texts
+    split = ((at, *name.split(BETWEEN)) for at, name in enumerate(model.vocabulary) if name and name[-1] != BETWEEN)
+    names = [(at, bytes.fromhex(lang).decode(), term) for at, lang, term in split]
     columns = [pa.array([x[i] for x in names], kind) for i, kind in enumerate((pa.int32(), pa.string(), pa.string()))]
     vocabulary = materialize(docs.sparkSession.createDataFrame(pa.table(columns, ["at", "lang", "term"])), "divergence_terms")
     vector = F.unwrap_udt("counts")
     pairs = F.explode(F.arrays_zip(vector["indices"].alias("at"), vector["values"].alias("n"))).alias("pair")
-    each = model.transform(terms).select("lang", "source", pairs).select("lang", "source", "pair.*")
-    return each.groupBy("lang", "source", "at").agg(F.sum(F.col("n").cast("long")).alias("n")), vocabulary
+    each = model.transform(terms).select("source", pairs).select("source", "pair.*")
+    # a term's number stands for its language too
+    return each.groupBy("source", "at").agg(F.sum(F.col("n").cast("long")).alias("n")), vocabulary
 
 
 def _share(n: str | int, total: str) -> Column:
@@ -96,7 +100,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10) -> Dat
     """
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")))
     counts, vocabulary = _term_counts(docs, min_docs)
-    counts = materialize(counts.join(vocabulary.select("at", "term"), "at"), "divergence_counts")
+    counts = materialize(counts.join(vocabulary, "at"), "divergence_counts")
     sizes = vocabulary.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
     sums = counts.groupBy("lang", "source").agg(F.sum("n").alias("n"))
     groups = docs.select("lang", "source").distinct().join(sums, ["lang", "source"], "left").join(sizes, "lang", "left")

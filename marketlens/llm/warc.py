@@ -251,7 +251,8 @@ def read_chunks(archives: DataFrame, with_data: bool = True) -> DataFrame:
     including this chunk. An empty payload has one empty chunk.
     """
     schema = "record_id string, page_id long, url string, record_type string, refers_to string, chunk int, last boolean, data binary, payload_bytes long, payload_digest string"
-    return archives.select("archive").repartition("archive").mapInArrow(lambda batches: _read(batches, with_data), schema)
+    # a task for each archive: by their size, the names alone would all go to one
+    return archives.select("archive").repartition(max(1, archives.count())).mapInArrow(lambda batches: _read(batches, with_data), schema)
 
 
 def read_records(archives: DataFrame) -> DataFrame:
