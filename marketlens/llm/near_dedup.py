@@ -6,8 +6,8 @@ smallest under that step's hash, so two documents take the same step with a prob
 their Jaccard similarity. Documents are branched only while their node is large; the documents of
 a small node are compared with each other. Every pair in a small node after one step is found with
 probability J per tree, so 16 trees at J = 0.8 miss one in 10^11. Nodes that are still large after four
-steps are crowds around a shared template. Their documents are joined exactly, by their rarest shingles,
-so a pair is missed only if it parts ways in all trees: at J = 0.8 with probability below 0.0003.
+steps are crowds around a shared template. Their documents are joined exactly, by their rare shingles or, where
+they have only common ones, in blocks, so a pair is missed only if it parts ways in all trees: at J = 0.8 with probability below 0.0003.
 
 Nodes only propose pairs, judged by short sketches of the same minwise tokens. A pair counts as a
 link only after its full shingle sets have been compared, so no false link is ever returned.
