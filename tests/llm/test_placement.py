@@ -1,9 +1,12 @@
 """Sharding, mixing and the whole pipeline."""
 
+import random
 from collections import Counter, defaultdict
 
+import pytest
+
 import corpus_pipeline
-from marketlens.llm.mixing import cycle_places, mix_sources, plan_slots
+from marketlens.llm.mixing import mix_sources, plan_slots
 from marketlens.llm.sharding import place_cells, shard_by_size
 
 
@@ -29,19 +32,47 @@ def test_one_more_shard_moves_few_cells():
     assert sum(before[k] != after[k] for k in before) < 0.35 * len(before)
 
 
-def test_sources_stay_within_a_block_of_their_weights():
-    parts = {"a": 7, "b": 2, "c": 1, None: 3}
-    places = cycle_places(parts)
-    for slot in range(14):
-        for k, n in parts.items():
-            assert abs(sum(p < slot for p in places[k]) - slot * n / 13) < 1
-    plan = plan_slots({"a": 10, "b": 30, "c": 1}, {"a": 0.5, "b": 0.3, "c": 0.2})
-    slots = [
-        p["base"] + (b - p["first"]) // len(p["places"]) * p["cycle"] + p["places"][(b - p["first"]) % len(p["places"])]
-        for p in plan
-        for b in range(p["first"], p["stop"])
-    ]
-    assert sorted(slots) == list(range(41))
+def _slots(blocks, weights):
+    """The source of every slot, read off the plan one block at a time."""
+    sources, rounds, phases = plan_slots(blocks, weights)
+    found = {}
+    for s in sources:
+        for b in range(blocks[s["planned"]]):
+            r = next(r for r in rounds if r["of"] == s["group"] and r["low"] <= b < r["high"])
+            at = r["start"] + (b - r["low"]) * r["width"] + s["turn"]
+            p = next(p for p in phases if p["of"] == s["group"] and p["low"] <= at < p["high"])
+            turn, place = divmod(at - p["low"], len(p["places"]))
+            slot = p["base"] + turn * p["cycle"] + p["places"][place]
+            assert slot not in found
+            found[slot] = s["planned"]
+    assert sorted(found) == list(range(sum(blocks.values())))
+    return [found[i] for i in range(len(found))]
+
+
+@pytest.mark.parametrize(
+    "weights",
+    [{"a": 1 / 3, "b": 2 / 3}, {"a": 0.0002, "b": 0.9998}, {"a": 7, "b": 2, "c": 1, None: 3}, {"a": 0.3, "b": 0.1, "c": 0.1, "d": 0.1, "e": 0.4}],
+)
+def test_sources_stay_within_a_block_of_their_weights(weights):
+    total = sum(weights.values())
+    blocks = {k: int(100_000 * w / total) for k, w in weights.items()}
+    count = Counter()
+    for slot, source in enumerate(_slots(blocks, weights)[:99_000], 1):
+        count[source] += 1
+        assert abs(count[source] - slot * weights[source] / total) < 1
+    assert all(abs(count[k] - 99_000 * w / total) < 1 for k, w in weights.items())
+
+
+def test_sources_that_end_leave_no_gap():
+    r = random.Random(3)
+    for _ in range(50):
+        names = [None, *"abcdefg"][: r.randint(1, 8)]
+        _slots({k: r.randint(1, 40) for k in names}, {k: r.choice([1, 1, 0.5, 0.3, 1 / 7]) for k in names})
+
+
+def test_many_sources_are_planned_together():
+    sources, rounds, phases = plan_slots({str(i): 10 + i for i in range(10_000)}, dict.fromkeys(map(str, range(10_000)), 1.0))
+    assert len(sources) == len(rounds) == 10_000 and len(phases) == 1
 
 
 def test_mixture_holds_every_row_once(odd_docs, odd_rows, no_docs):
