@@ -94,21 +94,22 @@ def format_conversations(turns: DataFrame, template: Template = Template()) -> D
 
 
 def _digests(batches: Iterator[pa.RecordBatch], template: Template) -> Iterator[pa.RecordBatch]:
-    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-    kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+    names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_out_of_order"]
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
 
     def rows(done: list) -> pa.RecordBatch:
-        columns = zip(*((c, n, t.hexdigest(), k, s.hexdigest(), f) for c, n, t, k, s, f in done), strict=True)
+        columns = zip(*((c, n, t.hexdigest(), k, s.hexdigest(), f, o) for c, n, t, k, s, f, o in done), strict=True)
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
     now = None
     for batch in batches:
         done = []
-        for conv, place, segments in zip(*(batch[c].to_pylist() for c in ("conv_id", "place", "segments")), strict=True):
+        columns = (batch[c].to_pylist() for c in ("conv_id", "place", "in_order", "segments"))
+        for conv, place, in_order, segments in zip(*columns, strict=True):
             if place == 0:
                 if now:
                     done.append(now)
-                now = [conv, 0, hashlib.sha256(), 0, hashlib.sha256(), 0]
+                now = [conv, 0, hashlib.sha256(), 0, hashlib.sha256(), 0, 0]
             written = "".join(s["text"] for s in segments)
             role, text = template.read(written)
             learned = unescaped("".join(s["text"] for s in segments if s["loss"]))
@@ -117,6 +118,7 @@ def _digests(batches: Iterator[pa.RecordBatch], template: Template) -> Iterator[
             now[3] += len(learned)
             now[4].update(learned.encode())
             now[5] += len(written)
+            now[6] += not in_order
         if done:
             yield rows(done)
     if now:
@@ -128,9 +130,9 @@ def conversation_digests(formatted: DataFrame, template: Template = Template())
 
     ``formatted`` is what :func:`format_conversations` returns, in its order. Returns per conversation: conv_id, n_turns,
     turns_sha256 (of role, line feed, text, line feed per turn), loss_chars and loss_sha256 (of all text that counts for
-    the loss, unescaped) and formatted_chars.
+    the loss, unescaped), formatted_chars and n_out_of_order (turns whose role may not follow the one before).
     """
-    return formatted.select("conv_id", "place", "segments").mapInArrow(
+    return formatted.select("conv_id", "place", "in_order", "segments").mapInArrow(
         lambda batches: _digests(batches, template),
-        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long",
+        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, n_out_of_order long",
     )

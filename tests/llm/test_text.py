@@ -82,5 +82,6 @@ def test_chat_round_trip(spark):
         own = [x for x in rows if x[0] == r.conv_id]
         assert r.turns_sha256 == hashlib.sha256("".join(f"{x[2] or ''}\n{x[3] or ''}\n" for x in own).encode()).hexdigest()
         learned = "".join(x[3] or "" for x in own if x[2] == "assistant")
+        assert r.n_out_of_order == sum(not order[r.conv_id, i] for i in range(6)) == 2
         assert (r.loss_chars, r.loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
     assert conversation_digests(format_conversations(turns.limit(0)), Template()).isEmpty()
