@@ -2,7 +2,7 @@
 
 Each good document of a labelled sample is preferred to each bad one it is paired with. The model is a
 score whose difference gives the log-odds of a preference: a weighted sum of measures of a text's form,
-fitted by logistic loss on differences of measures. The threshold is a quantile of the sample's scores.
+fitted by logistic loss on differences of measures. The threshold is a quantile of the scores of all documents.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from marketlens.llm.words import Texts, text_slices
 #: The score of a document at the threshold quantile.
 THRESHOLD = 0.3
 PAIRS = 40_000
+#: Scores of all documents are counted in this many bins to find the quantile.
+BINS = 1 << 14
 
 
 def _features(texts: Texts) -> np.ndarray:
@@ -52,6 +54,14 @@ class Ranking:
     def strength(self, features: np.ndarray) -> np.ndarray:
         return np.clip((features - self.centre) / self.scale, -8, 8) @ self.weights
 
+    @property
+    def reach(self) -> float:
+        """No strength lies farther from 0."""
+        return 8 * float(np.abs(self.weights).sum()) + 1e-9
+
+    def bins(self, strength: np.ndarray) -> np.ndarray:
+        return np.minimum((strength / self.reach + 1) / 2 * BINS, BINS - 1).astype(int)
+
     def score(self, texts: Texts) -> np.ndarray:
         """0 to 1, and ``THRESHOLD`` at the threshold quantile."""
         return sigmoid(self.strength(_features(texts)) - self.threshold + np.log(THRESHOLD / (1 - THRESHOLD)))
@@ -60,8 +70,8 @@ class Ranking:
 def learn_ranking(docs: DataFrame, labels: DataFrame, label: str = "quality", per_label: int = PER_LABEL) -> Ranking:
     """Fit document scores on pairs of labelled documents, at most ``per_label`` of each label.
 
-    The threshold is the quantile of scores that the bad documents' share of all labelled ones sets, moved to the middle
-    of the widest gap between neighbouring scores within two hundredths of it. Where either label is missing, all
+    The threshold is the quantile of the scores of all ``docs`` that the bad documents' share of all labelled ones sets,
+    moved to the middle of the widest gap between neighbouring scores within two hundredths of it. Where either label is missing, all
     documents score above the threshold.
     """
     texts, y, weight = examples(docs, labels, label, per_label)
@@ -80,19 +90,36 @@ def learn_ranking(docs: DataFrame, labels: DataFrame, label: str = "quality", pe
         gradient = -(apart * sigmoid(-(apart @ model.weights))[:, None]).mean(axis=0) + 1e-3 * model.weights
         speed = 0.9 * speed - rate * 0.1 * gradient
         model.weights += speed
-    strength = model.strength(x)
-    order = np.argsort(strength)
-    below = np.cumsum(weight[order]) / weight.sum()
-    share = weight[y == 0].sum() / weight.sum()
-    near = np.flatnonzero(np.abs(below[:-1] - share) <= 0.02)
-    if not len(near):
-        near = np.array([min(np.searchsorted(below, share), len(order) - 2)])
-    gaps = np.diff(strength[order])[near]
-    at = near[np.argmax(gaps)]
-    model.threshold = float(strength[order[at : at + 2]].mean())
+    model.threshold = _threshold(docs, model, weight[y == 0].sum() / weight.sum())
     return model
 
 
+def _binned(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
+    """How many texts fall into each bin of scores."""
+    counts = np.zeros(BINS, np.int64)
+    for batch in batches:
+        for texts in text_slices(batch["text"]):
+            counts += np.bincount(model.value.bins(model.value.strength(_features(texts))), minlength=BINS)
+    full = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array(counts[full])], ["bin", "n"])
+
+
+def _threshold(docs: DataFrame, model: Ranking, share: float) -> float:
+    """The score that ``share`` of all documents lie below, moved into the widest gap nearby."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)  # a few numbers
+    binned = docs.select("text").mapInArrow(lambda batches: _binned(batches, sent), "bin int, n long")
+    rows = binned.groupBy("bin").agg(F.sum("n").alias("n")).orderBy("bin").collect()  # at most BINS rows
+    full, counts = (np.array([r[i] for r in rows], float) for i in (0, 1))
+    if len(full) < 2:
+        return -1.0
+    below = np.cumsum(counts)[:-1] / counts.sum()
+    near = np.flatnonzero(np.abs(below - share) <= 0.02)
+    if not len(near):
+        near = np.array([np.argmin(np.abs(below - share))])
+    at = near[np.argmax(np.diff(full)[near])]
+    return float(((full[at] + full[at + 1] + 1) / BINS - 1) * model.reach)
+
+
 def _scored(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         scores = [model.value.score(texts) for texts in text_slices(batch["text"])]
