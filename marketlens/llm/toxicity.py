@@ -23,7 +23,6 @@ from marketlens.llm.words import NO_LETTER, Texts, text_slices
 
 NEIGHBOURS = 15
 _BLOCK = 64
-_MOST_WORDS = 2000
 _EVIDENCE = "array<struct<label: int, similarity: double>>"
 
 
@@ -47,8 +46,7 @@ def _chosen_words(counts: list, y: np.ndarray) -> np.ndarray:
     a, b, c, d = with_1, with_0, n1 - with_1, n0 - with_0
     chi = (a * d - b * c) ** 2 * (n1 + n0) / np.maximum((a + b) * (c + d) * n1 * n0, 1e-9)
     least = 2 * np.log(max(len(words), 2)) + 5
-    best = np.argsort(-chi, kind="stable")[:_MOST_WORDS]
-    return np.sort(words[best[chi[best] >= least]])
+    return words[chi >= least]
 
 
 @dataclass
