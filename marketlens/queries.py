@@ -25,6 +25,7 @@ from marketlens.plans import (
     graphs,
     history,
     models,
+    places,
     quality,
     refresh,
     reports,
@@ -32,6 +33,7 @@ from marketlens.plans import (
     sales,
     scorecard,
     scorecard_refresh,
+    sequences,
     validation,
 )
 from marketlens.session import output_root
@@ -405,3 +407,19 @@ def repeat_purchase_survival(spark: SparkSession, location: str) -> DataFrame:
 def rolling_active_buyers(spark: SparkSession, location: str) -> DataFrame:
     """Rolling buyer counts from the daily sketches stored before for this location, with new days added."""
     return approx.rolling_active_buyers(_t(spark, location), _own_folder(spark, location))
+
+
+def buyer_city_repair(spark: SparkSession, location: str) -> DataFrame:
+    return places.buyer_city_repair(_t(spark, location))
+
+
+def nearest_sellers(spark: SparkSession, location: str) -> DataFrame:
+    return places.nearest_sellers(_t(spark, location))
+
+
+def category_purchase_sequences(spark: SparkSession, location: str) -> DataFrame:
+    return sequences.category_purchase_sequences(_t(spark, location))
+
+
+def stream_status_bursts(spark: SparkSession, location: str) -> DataFrame:
+    return feeds.stream_status_bursts(_t(spark, location))

@@ -231,3 +231,28 @@ def stream_seller_delivered_revenue(t: MarketTables, max_files_per_trigger: int
     return pairs.groupBy("seller_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("delivered_orders"), F.sum("revenue").cast("double").alias("revenue")
     )
+
+
+def status_bursts(updates: DataFrame, gap_minutes: int = 5) -> DataFrame:
+    """Runs of two or more updates of an order that follow each other by less than ``gap_minutes``."""
+    # a session takes in what starts at its very end, so it ends a microsecond early
+    gap = f"{gap_minutes * 60_000_000 - 1} microseconds"
+    placed = F.struct("status_timestamp", "update_id", "order_status")
+    bursts = updates.groupBy("order_id", F.session_window("status_timestamp", gap)).agg(
+        F.min(placed).alias("first"), F.max(placed).alias("last"), F.count(F.lit(1)).alias("updates")
+    )
+    return bursts.where(F.col("updates") > 1).select(
+        "order_id",
+        F.col("first.status_timestamp").alias("burst_start"),
+        F.col("last.status_timestamp").alias("burst_end"),
+        "updates",
+        F.col("first.order_status").alias("first_status"),
+        F.col("last.order_status").alias("last_status"),
+    )
+
+
+def stream_status_bursts(t: MarketTables, gap_minutes: int = 5, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bursts of status changes per order. A late update may join two of them, so they are formed from all stored updates."""
+    spark = t.spark
+    feed = read_feed(spark, t.location, max_files_per_trigger).select("update_id", "order_id", "order_status", "status_timestamp")
+    return status_bursts(run_to_state(unique_updates(feed), work_dir(spark, "status_bursts", t.location), ["update_id"]), gap_minutes)
