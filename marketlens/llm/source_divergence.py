@@ -1,6 +1,6 @@
 """How far the sources of each language differ in the words they use.
 
-A language's vocabulary is every term in enough of its documents, without a limit on its size. ``CountVectorizerModel``
+A language's vocabulary is every term in enough of its documents, without a limit on its size. ``CountVectorizer``
 turns every document into an exact sparse vector of term counts; the language in front of each term keeps the
 vocabularies apart, so one model holds them all. Vectors are
 summed per language and source, and two sources are compared on their sums: terms that both have meet in a join, and
@@ -13,7 +13,7 @@ grows far slower than the documents (320,000 terms in 0.9 GB of text): raise ``m
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,15 +33,17 @@ _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 def _term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
     """Occurrences of each kept term per language and source, and the vocabulary as (at, lang, term)."""
     lowered = F.concat(F.lit(" "), F.translate("text", _CAPITALS, _SMALL))
-    # documents per term are counted before the shuffle; the fit of CountVectorizer takes three times as long for the same terms
+    # documents per term are counted before the shuffle, in a third of the time that a fit over all documents takes
     own = F.explode(F.array_distinct(F.split(F.regexp_replace(lowered, NO_TERM, " "), " ")))
     found = docs.select("lang", own.alias("term")).where("term != ''").groupBy("lang", "term").agg(F.count(F.lit(1)).alias("docs"))
-    kept = found.where(F.col("docs") >= min_docs).select("lang", "term").toArrow()
-    kept = kept.append_column("at", pa.array(range(len(kept)), pa.int32()))
-    vocabulary = materialize(docs.sparkSession.createDataFrame(kept), "divergence_terms")
-    names = [lang.encode().hex().upper() + BETWEEN + term for lang, term in zip(*(kept[c].to_pylist() for c in ("lang", "term")), strict=True)]
-    # a vocabulary may not be empty; no term is a space
-    model = CountVectorizerModel.from_vocabulary([*names, " "], inputCol="terms", outputCol="counts")
+    kept = found.where(F.col("docs") >= min_docs).select(F.array(F.concat(F.hex("lang"), F.lit(BETWEEN), "term")).alias("terms"))
+    # one more, empty term: a vocabulary may not be empty
+    kept = kept.unionByName(docs.sparkSession.range(1).select(F.array(F.lit("")).alias("terms")))
+    model = CountVectorizer(inputCol="terms", outputCol="counts", minDF=1, vocabSize=2**31 - 1).fit(kept)
+    split = ((at, *name.split(BETWEEN)) for at, name in enumerate(model.vocabulary) if name)
+    names = [(at, bytes.fromhex(lang).decode(), term) for at, lang, term in split]
+    columns = [pa.array([x[i] for x in names], kind) for i, kind in enumerate((pa.int32(), pa.string(), pa.string()))]
+    vocabulary = materialize(docs.sparkSession.createDataFrame(pa.table(columns, ["at", "lang", "term"])), "divergence_terms")
     marked = F.regexp_replace(lowered, F.lit(NO_TERM), F.concat(F.lit(" "), F.hex("lang"), F.lit(BETWEEN)))
     vector = F.unwrap_udt("counts")
     pairs = F.explode(F.arrays_zip(vector["indices"].alias("at"), vector["values"].alias("n"))).alias("pair")
