@@ -5,10 +5,11 @@ smallest node around it, first the larger neighbours, then the smaller ones. Com
 become stars around their smallest node after a number of rounds that grows with the
 logarithm of their size, and the number of links never grows.
 
-The smallest neighbours are written before they are joined back, so the join has two plain
-inputs and adaptive execution can split a node that holds a third of all links. Each round's
-links are written to the shared checkpoint folder: lineage stays one round deep, and a lost
-executor rereads files instead of recomputing earlier rounds.
+One node can end up with most of all links, so no step brings the links of a node together:
+the smallest neighbours are written with the number of links they are for, and those of busy
+nodes are broadcast when they are joined back. Each round's links are written to the shared
+checkpoint folder: lineage stays one round deep, and a lost executor rereads files instead of
+recomputing earlier rounds.
 """
 
 from __future__ import annotations
@@ -16,27 +17,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.operators.joins import busy_lookup
 from marketlens.session import materialize
 
 
+def _lowest_around(links: DataFrame) -> DataFrame:
+    """Each node's smallest ``lower``, as ``least``, and its number of links."""
+    lowest = links.groupBy("node").agg(F.min("lower").alias("least"), F.count(F.lit(1)).alias("n_links"))
+    return materialize(lowest, "component_lowest")
+
+
 def _larger_to_lowest(links: DataFrame) -> DataFrame:
     around = links.unionByName(links.select(F.col("lower").alias("node"), F.col("node").alias("lower")))
-    lowest = materialize(around.groupBy("node").agg(F.min("lower").alias("least")), "component_lowest")
-    lowest = lowest.select(F.col("node").alias("lower"), F.least("node", "least").alias("least"))
-    return links.join(lowest, "lower").select("node", F.col("least").alias("lower")).distinct()
+    lowest = _lowest_around(around).select(F.col("node").alias("lower"), F.least("node", "least").alias("least"), "n_links")
+    return busy_lookup(links, lowest, "lower", "n_links").select("node", F.col("least").alias("lower")).distinct()
 
 
 def _smaller_to_lowest(links: DataFrame) -> DataFrame:
-    lowest = materialize(links.groupBy("node").agg(F.min("lower").alias("least")), "component_lowest")
-    moved = links.join(lowest, "node").select(F.col("lower").alias("node"), F.col("least").alias("lower"))
+    lowest = _lowest_around(links)
+    moved = busy_lookup(links, lowest, "node", "n_links").select(F.col("lower").alias("node"), F.col("least").alias("lower"))
     kept = lowest.select("node", F.col("least").alias("lower"))
     return moved.where(F.col("node") != F.col("lower")).unionByName(kept).distinct()
 
 
 def _settled(links: DataFrame) -> bool:
     """Whether every node has one link, to a node that has none: each component is then a star."""
-    centres = links.select(F.col("lower").alias("node"))
-    return links.join(centres, "node", "left_semi").isEmpty() and links.groupBy("node").count().where("count > 1").isEmpty()
+    up = links.select("node", F.lit(1).alias("up"), F.lit(0).alias("down"))
+    down = links.select(F.col("lower").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    ends = up.unionByName(down).groupBy("node").agg((F.sum("up") + F.max("down")).alias("ends"))
+    return ends.where("ends > 1").isEmpty()
 
 
 def linked_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -67,8 +76,9 @@ def connected_components(memberships: DataFrame, node: str, group: str) -> DataF
         memberships.select(F.col(node).alias("member"), F.col(group).alias("grp")).dropna().distinct(),
         "component_members",
     )
-    first = materialize(members.groupBy("grp").agg(F.min("member").alias("first")), "component_groups")
-    labels = linked_components(members.join(first, "grp"), "member", "first")
+    first = members.groupBy("grp").agg(F.min("member").alias("first"), F.count(F.lit(1)).alias("n_members"))
+    links = busy_lookup(members, materialize(first, "component_groups"), "grp", "n_members")
+    labels = linked_components(links, "member", "first")
     return (
         members.select(F.col("member").alias("node"))
         .distinct()

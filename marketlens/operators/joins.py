@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NULL_SALT_BUCKETS = 1024
+BUSY_ROWS = 100_000
 
 
 def spread_key(key: Column, key_type, salt_source: list[Column], buckets: int = NULL_SALT_BUCKETS) -> Column:
@@ -50,3 +51,15 @@ def left_lookup(df: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     left = df.withColumn("__jk", spread_key(F.col(key), key_type, salt_cols))
     right = lookup.withColumn("__jk", parent_key(F.col(key).cast(key_type))).drop(key)
     return left.join(right, "__jk", "left").drop("__jk")
+
+
+def busy_lookup(df: DataFrame, lookup: DataFrame, key: str, rows: str) -> DataFrame:
+    """``df`` joined to ``lookup`` on ``key``, without bringing the rows of a very frequent key together.
+
+    ``lookup`` has one row per key; its column ``rows`` says how many rows of ``df`` have
+    that key at most. Keys with over ``BUSY_ROWS`` rows are few, at most one in
+    so many rows: their lookup rows are broadcast and the rows of ``df`` stay where they are.
+    """
+    busy = F.broadcast(lookup.where(F.col(rows) > BUSY_ROWS))
+    others = lookup.where(F.col(rows) <= BUSY_ROWS)
+    return df.join(busy, key).unionByName(df.join(busy.select(key), key, "left_anti").join(others, key))

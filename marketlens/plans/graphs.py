@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.text import collapse_spaces, normalized_prefix, strip_accents
 from marketlens.operators.components import connected_components
+from marketlens.operators.joins import busy_lookup
 from marketlens.session import materialize
 from marketlens.sources.tables import MarketTables
 
@@ -33,7 +34,7 @@ def seller_buyer_components(t: MarketTables) -> DataFrame:
         .agg(F.count(F.lit(1)).cast("bigint").alias("component_persons"))
     )
     sizes = materialize(sizes_sellers.join(persons, "label"), "component_sizes")
-    return materialize(labels, "seller_labels").join(sizes, "label").select(
+    return busy_lookup(materialize(labels, "seller_labels"), sizes, "label", "component_sellers").select(
         "seller_id", F.col("label").alias("component_id"), "component_sellers", "component_persons"
     )
 
@@ -68,7 +69,7 @@ def customer_identity_resolution(t: MarketTables) -> DataFrame:
     identities = labelled.groupBy("label").agg(
         F.min("customer_id").alias("identity_id"), F.count(F.lit(1)).cast("bigint").alias("identity_size")
     )
-    # written first, so that the join has two plain inputs and a large identity can be split
-    return labelled.join(materialize(identities, "buyer_identities"), "label").select(
+    # one identity can hold most records
+    return busy_lookup(labelled, materialize(identities, "buyer_identities"), "label", "identity_size").select(
         "customer_id", "identity_id", "identity_size"
     )
