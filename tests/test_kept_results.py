@@ -50,7 +50,7 @@ def test_failed_refresh_leaves_the_last_one(spark, sf0001):
 
 def test_older_part_of_the_feed_leaves_the_merged_orders(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="market-") + "/tables"
-    shutil.copytree(sf0001, folder)
+    shutil.copytree(sf0001, folder, copy_function=shutil.copyfile)  # the samples may be read-only
     updates = spark.read.parquet(f"{sf0001}/order_updates.parquet")
     before = queries.order_status_upsert(spark, folder)
     whole = _rows(before, before.columns)
