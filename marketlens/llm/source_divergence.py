@@ -1,55 +1,99 @@
 """How far the sources of each language differ in the words they use.
 
 A language's vocabulary is every term in enough of its documents, without a limit on its size. ``CountVectorizer``
-turns every document into an exact sparse vector of term counts; the language in front of each term keeps the
-vocabularies apart, so one model holds them all. Vectors are
+turns every document into an exact sparse vector of term counts; one model holds the terms of all languages, and counts
+of terms that a document's language does not keep are dropped afterwards. Vectors are
 summed per language and source, and two sources are compared on their sums: terms that both have meet in a join, and
 what a source has alone is added from the number of terms per count, so absent terms cost nothing.
 
+Texts are split into terms a slice at a time over Arrow buffers, which takes far less time than replacing and splitting
+every text as a string.
+
 The driver and every executor hold the vocabulary, the terms found in ``min_docs`` documents of their language. It
 grows far slower than the documents (320,000 terms in 0.9 GB of text): raise ``min_docs`` for corpora of many terabytes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.words import NO_LETTER, Texts, text_slices
 from marketlens.session import materialize
 
-#: What stands between terms, which are runs of ASCII letters and of characters beyond ASCII.
-NO_TERM = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
-#: Stands between a language, in hexadecimal digits, and a term; neither holds it.
-BETWEEN = "\t"
 #: Added to every count, so that an absent term has a share above zero.
 PRIOR = 2
 #: Shares are whole parts of this, so that all sums are exact.
 PARTS = 1_000_000_000
-_CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def _terms(texts: Texts) -> tuple[pa.Array, np.ndarray]:
+    """All terms of a slice in order, with A-Z in lower case, and the index of each text's first term.
+
+    Terms are runs of ASCII letters and of characters beyond ASCII.
+    """
+    texts = texts.lowered()
+    starts, ends, bounds = texts.word_bounds(NO_LETTER)
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
+    letters = texts.data[~NO_LETTER[texts.data]]
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(letters)), bounds
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The terms of every document."""
+    for batch in batches:
+        for texts in text_slices(batch["text"]):
+            terms, bounds = _terms(texts)
+            rows = batch.slice(texts.first, len(texts))
+            lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), terms)
+            yield pa.record_batch([rows["lang"], rows["source"], lists], ["lang", "source", "terms"])
+
+
+def _distinct(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different numbers in order, and how often each occurs."""
+    numbers = np.sort(numbers)
+    first = np.flatnonzero(np.diff(numbers, prepend=-1))
+    return numbers[first], np.diff(first, append=len(numbers))
+
+
+def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents of each language a term occurs, per slice."""
+    for batch in batches:
+        for texts in text_slices(batch["text"]):
+            terms, bounds = _terms(texts)
+            terms = terms.dictionary_encode()
+            size = max(len(terms.dictionary), 1)
+            langs = batch["lang"].slice(texts.first, len(texts)).dictionary_encode()
+            once = _distinct(np.repeat(np.arange(len(texts)), np.diff(bounds)) * size + terms.indices.to_numpy())[0]
+            document, term = np.divmod(once, size)
+            found, docs = _distinct(langs.indices.to_numpy()[document] * np.int64(size) + term)
+            lang, term = np.divmod(found, size)
+            columns = [langs.dictionary.take(pa.array(lang)), terms.dictionary.take(pa.array(term)), pa.array(docs, pa.int64())]
+            yield pa.record_batch(columns, ["lang", "term", "docs"])
 
 
 def _term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
-    """Occurrences of each kept term per language and source, and the vocabulary as (at, lang, term)."""
-    lowered = F.concat(F.lit(" "), F.translate("text", _CAPITALS, _SMALL))
-    # documents per term are counted before the shuffle, in a third of the time that a fit over all documents takes
-    own = F.explode(F.array_distinct(F.split(F.regexp_replace(lowered, NO_TERM, " "), " ")))
-    found = docs.select("lang", own.alias("term")).where("term != ''").groupBy("lang", "term").agg(F.count(F.lit(1)).alias("docs"))
-    kept = found.where(F.col("docs") >= min_docs).select(F.array(F.concat(F.hex("lang"), F.lit(BETWEEN), "term")).alias("terms"))
+    """Occurrences of each kept term per language and source, and the vocabulary as (lang, term)."""
+    # documents per term are counted before the shuffle, in far less time than a fit over all documents takes
+    found = docs.select("text", "lang").mapInArrow(_document_counts, "lang string, term string, docs long")
+    found = found.groupBy("lang", "term").agg(F.sum("docs").alias("docs"))
+    kept = materialize(found.where(F.col("docs") >= min_docs).select("lang", "term"), "divergence_terms")
     # one more, empty term: a vocabulary may not be empty
-    kept = kept.unionByName(docs.sparkSession.range(1).select(F.array(F.lit("")).alias("terms")))
-    model = CountVectorizer(inputCol="terms", outputCol="counts", minDF=1, vocabSize=2**31 - 1).fit(kept)
-    split = ((at, *name.split(BETWEEN)) for at, name in enumerate(model.vocabulary) if name)
-    names = [(at, bytes.fromhex(lang).decode(), term) for at, lang, term in split]
-    columns = [pa.array([x[i] for x in names], kind) for i, kind in enumerate((pa.int32(), pa.string(), pa.string()))]
-    vocabulary = materialize(docs.sparkSession.createDataFrame(pa.table(columns, ["at", "lang", "term"])), "divergence_terms")
-    marked = F.regexp_replace(lowered, F.lit(NO_TERM), F.concat(F.lit(" "), F.hex("lang"), F.lit(BETWEEN)))
+    own = kept.select("lang", "term", F.array("term").alias("terms"))
+    fitted = own.select("terms").unionByName(docs.sparkSession.range(1).select(F.array(F.lit("")).alias("terms")))
+    model = CountVectorizer(inputCol="terms", outputCol="counts", minDF=1, vocabSize=2**31 - 1).fit(fitted)
     vector = F.unwrap_udt("counts")
+    vectors = model.transform(docs.mapInArrow(_split, "lang string, source string, terms array<string>"))
     pairs = F.explode(F.arrays_zip(vector["indices"].alias("at"), vector["values"].alias("n"))).alias("pair")
-    each = model.transform(docs.select("source", F.split(marked, " ").alias("terms"))).select("source", pairs).select("source", "pair.*")
-    # a term's number stands for its language too
-    return each.groupBy("source", "at").agg(F.sum(F.col("n").cast("long")).alias("n")), vocabulary
+    each = vectors.select("lang", "source", pairs).select("lang", "source", "pair.*")
+    sums = each.groupBy("lang", "source", "at").agg(F.sum(F.col("n").cast("long")).alias("n"))
+    numbers = model.transform(own).select("lang", "term", vector["indices"][0].alias("at"))
+    return sums.join(numbers, ["lang", "at"]), kept
 
 
 def _share(n: str | int, total: str) -> Column:
@@ -79,7 +123,7 @@ def _pair_values(counts: DataFrame, groups: DataFrame) -> DataFrame:
     # and what changes where both have the term
     x, y = counts.alias("x"), counts.alias("y")
     both = _gap("x.p", "y.p") - _gap("x.p", "y.none") - _gap("x.none", "y.p") + _gap("x.none", "y.none")
-    met = x.join(y, F.expr("x.at = y.at AND x.source < y.source"))
+    met = x.join(y, F.expr("x.lang = y.lang AND x.at = y.at AND x.source < y.source"))
     parts.append(met.select("x.lang", F.col("x.source").alias("a"), F.col("y.source").alias("b"), both.alias("value")))
     sums = [part.groupBy("lang", "a", "b").agg(F.sum("value").alias("value")) for part in parts]
     every = sums[0]
@@ -102,7 +146,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10) -> Dat
     """
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", "lang", "source")))
     counts, vocabulary = _term_counts(docs, min_docs)
-    counts = materialize(counts.join(vocabulary, "at"), "divergence_counts")
+    counts = materialize(counts, "divergence_counts")
     sizes = vocabulary.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"))
     sums = counts.groupBy("lang", "source").agg(F.sum("n").alias("n"))
     groups = docs.select("lang", "source").distinct().join(sums, ["lang", "source"], "left").join(sizes, "lang", "left")
@@ -113,8 +157,8 @@ def source_divergence(docs: DataFrame, min_docs: int = 10, top: int = 10) -> Dat
 
     pairs = _pair_values(known, groups).withColumn("part", F.lit("pair"))
     whole = sums.groupBy("lang").agg(F.sum("n").alias("n")).join(sizes, "lang").select("lang", (F.col("n") + 2 * F.col("terms")).alias("total"))
-    usual = known.groupBy("lang", "at").agg(F.sum("n").alias("n")).join(whole, "lang").select("at", _share("n", "total").alias("q"))
-    terms = known.join(usual, "at").where("p > q").select("lang", "source", F.col("term").alias("item"), _gap("p", "q").alias("value"))
+    usual = known.groupBy("lang", "at").agg(F.sum("n").alias("n")).join(whole, "lang").select("lang", "at", _share("n", "total").alias("q"))
+    terms = known.join(usual, ["lang", "at"]).where("p > q").select("lang", "source", F.col("term").alias("item"), _gap("p", "q").alias("value"))
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     best = terms.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top).withColumn("part", F.lit("term"))
     columns = ["lang", "source", "part", "item", "value", "rank"]

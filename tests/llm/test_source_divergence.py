@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from marketlens.llm.source_divergence import source_divergence
+import pyarrow as pa
+
+from marketlens.llm.source_divergence import _document_counts, source_divergence
 
 SCHEMA = "doc_id int, text string, lang string, source string, term string, value int"
 
@@ -58,3 +60,10 @@ def test_matches_plain_counts(spark):
 
 def test_no_documents(spark):
     assert source_divergence(spark.createDataFrame([], SCHEMA)).isEmpty()
+
+
+def test_documents_per_term_are_added_up_before_the_shuffle():
+    texts = ["One one, two", "ONE\tÉté", "", "two-one"] * 50
+    batch = pa.record_batch([pa.array(texts), pa.array(["en", "de", "en", "en"] * 50)], ["text", "lang"])
+    got = [tuple(row.values()) for part in _document_counts(iter([batch])) for row in part.to_pylist()]
+    assert sorted(got) == [("de", "one", 50), ("de", "Été", 50), ("en", "one", 100), ("en", "two", 100)]
