revenue_subtotals: count orders before building the subtotals

Symptom: revenue_subtotals spilled to disk on larger tables, in the task that prepares the eight groupings.
Evidence: The cube copied every order row eight times to count distinct orders; on 0.05 GB that wrote 145 of 219 MB of shuffle, and one task held 172 MB.
Fix: Rows are brought together by order and marked where an order first appears in a group, so the cube only adds up a few rows per month, state and category.
Effect: at 1 GB of input CPU 596 -> 307 s, shuffle 1.89 -> 0.71 GB, spill 0.90 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 26 -> 5 s, peak JVM execution memory of a task 738 -> 422 MB; at 6 GB of input CPU 2695 -> 846 s, shuffle 11.01 -> 4.17 GB, spill 5.79 -> 0.51 GB, read 1.22 -> 1.22 GB, longest task 95 -> 14 s, peak JVM execution memory of a task 1644 -> 1445 MB; with hot keys, at 1 GB of input CPU 663 -> 275 s, shuffle 1.99 -> 0.72 GB, spill 0.98 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 30 -> 5 s, peak JVM execution memory of a task 772 -> 455 MB.

@@ -8,7 +8,7 @@ instead of one per line and a hot product or seller is pre-combined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.dates import day_diff, month_start
@@ -215,21 +215,42 @@ def revenue_subtotals(t: MarketTables) -> DataFrame:
     """
     lines = billable_lines(t, order_columns=("order_purchase_timestamp",))
     lines = lines.withColumn("purchase_month", month_start(F.col("order_purchase_timestamp")))
-    # one row per order and group of lines before the eight groupings multiply them
+    # lines of one order, product and seller are combined before the lookups
     sold = lines.groupBy("purchase_month", "seller_id", "product_id", "order_id").agg(F.sum("amount").alias("revenue"))
     sold = left_lookup(left_lookup(sold, _english_categories(t), "product_id"), t.sellers.select("seller_id", "seller_state"), "seller_id")
-    per_order = sold.groupBy(*DIMENSIONS, "order_id").agg(F.sum("revenue").alias("revenue"))
+    marked = sold.select(*DIMENSIONS, "revenue", *(new.cast("int").alias(f"new_{i}") for i, new in enumerate(_new_in_order())))
+    # the eight groupings multiply these few groups, not the orders
+    groups = marked.groupBy(*DIMENSIONS).agg(F.sum("revenue").alias("revenue"), *(F.sum(f"new_{i}").alias(f"new_{i}") for i in range(8)))
     return (
-        per_order.cube(*DIMENSIONS)
+        groups.cube(*DIMENSIONS)
         .agg(
             *((F.grouping(name) == 1).alias(flag) for name, flag in DIMENSIONS.items()),
-            F.count_distinct("order_id").cast("bigint").alias("orders"),
+            F.array(*(F.sum(f"new_{i}") for i in range(8)))[F.grouping_id()].alias("orders"),
             F.sum("revenue").cast("decimal(18,2)").alias("revenue"),
         )
         .select(*DIMENSIONS, *DIMENSIONS.values(), "orders", "revenue")
     )
 
 
+def _new_in_order() -> list[Column]:
+    """For each ``grouping_id`` of a cube over ``DIMENSIONS``: whether a row is the first of its order in its group.
+
+    Adding these up counts the distinct orders of a group. Such counts can be added up again for subtotals by the same
+    dimensions. Sorting an order's rows in three ways is enough: every choice of dimensions leads one of the sort orders.
+    """
+    names, bits, new = [*DIMENSIONS], dict(zip(DIMENSIONS, (4, 2, 1), strict=True)), {}
+    for start in range(len(names)):
+        leading = names[start:] + names[:start]
+        in_order = Window.partitionBy("order_id").orderBy(*leading)
+        summed_over, first = sum(bits.values()), F.row_number().over(in_order) == 1
+        new[summed_over] = first
+        for name in leading:
+            summed_over -= bits[name]
+            first = first | ~F.lag(name).over(in_order).eqNullSafe(F.col(name))
+            new[summed_over] = first
+    return [new[i] for i in range(len(new))]
+
+
 def repeat_purchase_survival(t: MarketTables) -> DataFrame:
     """How likely a person is to have ordered again after so many days, unfinished waits included (Kaplan–Meier).
 
