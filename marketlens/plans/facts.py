@@ -41,11 +41,13 @@ def order_line_facts(t: MarketTables, output_root: str | None = None) -> DataFra
     ).dropDuplicates(["order_id"])
     buyers = t.customers.select("customer_id", "customer_unique_id", "customer_state")
     scores = t.order_reviews.groupBy("order_id").agg(F.avg("review_score").alias("review_score"))
-    per_order = left_lookup(orders, buyers, "customer_id").join(scores, "order_id", "full")
+    # scores meet the orders where these are already grouped by order, before the buyers move them
+    per_order = left_lookup(orders.join(scores, "order_id", "full"), buyers, "customer_id")
+    # lines are moved by product and seller while they are narrow
     facts = t.order_items.select(FACT_COLUMNS[:6])
-    facts = left_lookup(facts, per_order, "order_id")
     facts = left_lookup(facts, _english_categories(t).dropDuplicates(["product_id"]), "product_id")
-    facts = left_lookup(facts, t.sellers.select("seller_id", "seller_state"), "seller_id").select(FACT_COLUMNS)
+    facts = left_lookup(facts, t.sellers.select("seller_id", "seller_state"), "seller_id")
+    facts = left_lookup(facts, per_order, "order_id").select(FACT_COLUMNS)
     if output_root is None:
         return facts
     month = F.col("purchase_month")
