category_purchase_sequences: bring a person's purchases together once

Symptom: category_purchase_sequences shuffled 102 MB for 60 MB of input.
Evidence: Purchases were moved by person and time and then again by person (18 MB), and orders were moved once only to drop repeated rows (11 MB), which the category sets leave out anyway.
Fix: Purchases are moved by person once, both groupings follow in the same task, and orders go straight to the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 518 -> 512 s, shuffle 1.05 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2539 -> 2205 s, shuffle 6.43 -> 4.39 GB, spill 0.00 -> 0.02 GB, read 1.66 -> 1.66 GB, longest task 225 -> 189 s, peak JVM execution memory of a task 497 -> 480 MB; with hot keys, at 1 GB of input CPU 565 -> 488 s, shuffle 1.07 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 53 -> 48 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -20,10 +20,12 @@ def category_purchase_sequences(t: MarketTables, min_persons: int = 5) -> DataFr
     The number of sequences grows quickly as ``min_persons`` falls: raise it with the number of buyers.
     """
     orders = t.orders.where(is_billable(F.col("order_status")) & F.col("order_purchase_timestamp").isNotNull())
-    orders = orders.select("order_id", "customer_id", F.col("order_purchase_timestamp").alias("at")).distinct()
+    orders = orders.select("order_id", "customer_id", F.col("order_purchase_timestamp").alias("at"))
     lines = t.order_items.select("order_id", "product_id").distinct().join(_english_categories(t).dropna(), "product_id")
     people = t.customers.select("customer_id", F.col("customer_unique_id").alias("person"))
-    bought = lines.join(orders, "order_id").join(people, "customer_id").groupBy("person", "at").agg(F.collect_set("category").alias("categories"))
+    # a person's purchases are brought together once; the sets leave out what repeated orders add
+    bought = lines.join(orders, "order_id").join(people, "customer_id").select("person", "at", "category").repartition("person")
+    bought = bought.groupBy("person", "at").agg(F.collect_set("category").alias("categories"))
     in_turn = F.array_sort(F.collect_list(F.struct("at", "categories")))["categories"]
     histories = materialize(bought.groupBy("person").agg(in_turn.alias("sequence")).select("sequence"), "purchase_histories")
 

@@ -8,11 +8,14 @@ from statistics import median
 
 import pytest
 
+from marketlens.plans import sequences
 from marketlens.plans.places import buyer_city_repair, nearest_sellers
 from marketlens.plans.sequences import category_purchase_sequences
+from marketlens.session import materialize
 from marketlens.sources.tables import MarketTables
 from marketlens.streaming.feeds import status_bursts, stream_status_bursts
 from tests.hand_fixture import hand_tables
+from tests.plan_shape import moved_columns, planned_for_large_tables
 
 
 def _edits(a, b):
@@ -132,6 +135,19 @@ def test_purchase_sequences(spark):
     assert category_purchase_sequences(hand_tables(spark, items=[(9, 41, 31, "1", "1")])).isEmpty()
 
 
+def test_purchases_of_a_person_are_brought_together_once(spark, monkeypatch):
+    moved = {}
+
+    def planned(df, name):
+        moved[name] = moved_columns(df)
+        return materialize(df, name)
+
+    monkeypatch.setattr(sequences, "materialize", planned)
+    with planned_for_large_tables(spark):
+        category_purchase_sequences(hand_tables(spark))
+    assert len([columns for columns in moved["purchase_histories"] if "person" in columns and "customer_id" not in columns]) == 1
+
+
 def test_status_bursts(spark, sf0001):
     r = random.Random(6)
     start = dt.datetime(2020, 1, 1)

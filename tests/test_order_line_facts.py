@@ -4,14 +4,7 @@ from datetime import datetime
 
 from marketlens.plans.facts import order_line_facts
 from tests.hand_fixture import ORDERS, PRODUCTS, REVIEWS, hand_tables
-
-
-def _moved(plan):
-    """The columns of every shuffle below ``plan``."""
-    if plan.nodeName() == "Exchange":
-        yield {plan.output().apply(i).name() for i in range(plan.output().size())}
-    for i in range(plan.children().size()):
-        yield from _moved(plan.children().apply(i))
+from tests.plan_shape import moved_columns, planned_for_large_tables
 
 
 def test_lines_with_missing_and_repeated_parents(spark):
@@ -36,14 +29,7 @@ def test_lines_with_missing_and_repeated_parents(spark):
 
 
 def test_lines_are_not_moved_with_the_facts_of_their_order(spark):
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    before = {k: spark.conf.get(k) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
-        moved = [*_moved(order_line_facts(hand_tables(spark))._jdf.queryExecution().executedPlan())]
-    finally:
-        for k, v in before.items():
-            spark.conf.set(k, v)
+    with planned_for_large_tables(spark):
+        moved = moved_columns(order_line_facts(hand_tables(spark)))
     assert any("price" in columns for columns in moved)
     assert not any({"price", "customer_state"} <= columns for columns in moved)
